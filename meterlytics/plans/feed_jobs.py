@@ -201,3 +201,25 @@ SELECT r.region, CAST(a.ts AS DATE) AS date, count(DISTINCT a.meter_id) AS n_met
        sum(a.active_kw) * 1000 / 60 AS energy_wh, sum(a.sub1_wh + a.sub2_wh + a.sub3_wh) AS metered_wh
 FROM all_readings a LEFT JOIN registry r USING (meter_id) GROUP BY 1, 2
 """
+
+_PRICED_REG = "WITH " + sql_common.HOURLY + "," + sql_common.REGISTRY
+
+REGION_MONTHLY_REVENUE_SQL = _PRICED_REG + """,
+monthly AS (
+  SELECT meter_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+         sum(energy_wh) AS energy_wh, sum(metered_wh) AS metered_wh, sum(cost) AS cost
+  FROM priced_hours GROUP BY 1, 2, 3
+)
+SELECT r.region, m.year, m.month, count(*) AS n_meters, sum(m.energy_wh) AS energy_wh,
+       sum(m.metered_wh) AS metered_wh, sum(m.cost) AS cost
+FROM monthly m LEFT JOIN registry r USING (meter_id) GROUP BY 1, 2, 3
+"""
+
+REGIONAL_OUTAGE_LOSS_SQL = _PRICED_REG + """,
+loss AS (
+  SELECT meter_id, sum(cost) AS total_revenue, sum(cost) / count(DISTINCT date) AS loss_per_day
+  FROM priced_hours GROUP BY 1
+)
+SELECT r.region, count(*) AS n_meters, sum(l.loss_per_day) AS loss_per_day, sum(l.total_revenue) AS total_revenue
+FROM loss l LEFT JOIN registry r USING (meter_id) GROUP BY 1
+"""
