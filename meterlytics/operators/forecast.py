@@ -157,15 +157,21 @@ def forecast_horizon(
     step_cols = []
     for t, (m, s) in enumerate(step_columns(steps), start=1):
         step_cols += [m.alias(f"_m{t}"), s.alias(f"_s{t}")]
+    # The series identity is hashed once per series; each draw then hashes only integers.
     base = params.select(
-        *keys, "anchor_period", "drift", F.col(start_col).alias("_p0"), *step_cols
+        *keys,
+        "anchor_period",
+        "drift",
+        F.col(start_col).alias("_p0"),
+        F.xxhash64(F.lit("horizon"), *[F.col(k) for k in keys]).alias("_series"),
+        *step_cols,
     )
     per_week = base.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week")
     ).repartition(partitions, *keys, "week")
     paths = per_week.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_paths))).alias("path"))
 
-    ident = [F.lit("horizon")] + [F.col(k) for k in keys]
+    ident = [F.col("_series")]
     factors = [
         (
             F.lit(1.0)

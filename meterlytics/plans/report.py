@@ -63,7 +63,11 @@ def run_energy_report(spark: SparkSession, lines: DataFrame, out_dir: str, on_er
     """
     readings = cleaning.ingest_readings(lines, on_error=on_error)
     cleaning.quarantine_bad_lines(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    readings.write.mode("errorifexists").partitionBy("meter_id").parquet(os.path.join(out_dir, "readings"))
+    # Range partitioning on (meter_id, ts) gives each task a contiguous slice of meters, so
+    # each writes few files, while a meter with a large share of readings spans several tasks.
+    readings.repartitionByRange("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
+        os.path.join(out_dir, "readings")
+    )
 
     totals = materialised_totals(spark, spark.read.parquet(os.path.join(out_dir, "readings")), out_dir)
 
