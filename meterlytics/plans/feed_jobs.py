@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import feed as feed_ops
-from meterlytics.operators import fleet, forecast, registry, rollups, series
+from meterlytics.operators import fleet, forecast, registry, revenue, rollups, series
 from meterlytics.plans import common, sql_common
 from meterlytics.schema import MEASURES
 from meterlytics.sources import tables
@@ -124,8 +124,6 @@ def region_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_outage_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a one-day outage of a whole region loses: its meters' loss per day, summed."""
-    from meterlytics.operators import revenue
-
     loss = revenue.outage_revenue_loss(common.priced_totals(spark, data_dir))
     return registry.with_region(loss, tables.meters(spark, data_dir)).groupBy("region").agg(
         F.count(F.lit(1)).alias("n_meters"),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlytics.operators import quality
-from meterlytics.plans import sql_common
+from meterlytics.operators import quality, revenue
+from meterlytics.plans import common, sql_common
 from meterlytics.sources import tables
 
 
@@ -85,3 +86,45 @@ SELECT source_file, any_value(meter_id) AS meter_id, max(landed_at) AS landed_at
        CAST(floor((epoch_us(max(landed_at)) - epoch_us(max(line_ts) FILTER (WHERE line_class = 'valid'))) / 1e6) AS BIGINT) AS lag_seconds
 FROM classified GROUP BY 1
 """
+
+
+def outage_run_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue lost in each recorded outage run.
+
+    Each missing-value line stands for one lost minute, valued at the meter's mean daily
+    tariff revenue / 1440.  Runs of meters without any valid reading get a null estimate.
+    The per-meter loss table has one row per meter, so the join is cheap at any scale.
+    """
+    runs = quality.missing_value_runs(tables.meter_lines(spark, data_dir))
+    loss = revenue.outage_revenue_loss(common.priced_totals(spark, data_dir)).select("meter_id", "loss_per_day")
+    return runs.join(loss, "meter_id", "left").select(
+        "meter_id",
+        "source_file",
+        "first_line_no",
+        "n_lines",
+        "first_ts",
+        "last_ts",
+        (F.col("n_lines") * F.col("loss_per_day") / F.lit(1440.0)).alias("est_loss"),
+    )
+
+
+OUTAGE_RUN_LOSS_SQL = "WITH " + sql_common.HOURLY + """,
+m AS (
+  SELECT DISTINCT ON (source_file, line_no) meter_id, source_file, line_no, line_ts
+  FROM classified WHERE contains(line, '?')
+),
+g AS (
+  SELECT *, line_no - dense_rank() OVER (PARTITION BY source_file ORDER BY line_no) AS grp FROM m
+),
+runs AS (
+  SELECT meter_id, source_file, min(line_no) AS first_line_no, max(line_no) - min(line_no) + 1 AS n_lines,
+         arg_min(line_ts, line_no) AS first_ts, arg_max(line_ts, line_no) AS last_ts
+  FROM g GROUP BY meter_id, source_file, grp
+),
+loss AS (
+  SELECT meter_id, sum(cost) / count(DISTINCT date) AS loss_per_day FROM priced_hours GROUP BY 1
+)
+SELECT r.meter_id, r.source_file, r.first_line_no, r.n_lines, r.first_ts, r.last_ts,
+       r.n_lines * l.loss_per_day / 1440 AS est_loss
+FROM runs r LEFT JOIN loss l USING (meter_id)
+"""
