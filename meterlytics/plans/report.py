@@ -22,18 +22,45 @@ from meterlytics.sources import tables, text_results
 METRICS = ["outage_loss", "peak_weekday", "peak_weekend", "next_day"]
 
 
+def fit(priced_totals: DataFrame) -> dict[str, DataFrame]:
+    """Per-meter outage loss, daily-series fit and peak-series fit over priced hourly totals."""
+    peak_keys = ["meter_id", "day_type"]
+    return {
+        "loss": revenue.outage_revenue_loss(priced_totals),
+        "daily_params": series.series_params(series.period_changes(rollups.daily_series(priced_totals))),
+        "peak_params": series.series_params(
+            series.period_changes(rollups.peak_series(priced_totals), peak_keys), peak_keys, anchor=series.MONTH_FIRST
+        ),
+    }
+
+
+def materialised_fits(spark: SparkSession, priced_totals: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the fits (one small row per series) to work tables and read them back.
+
+    Every output then starts from these tables, so the fits are computed once and the
+    outputs' lineage stops here.
+    """
+    out = {}
+    for name, df in fit(priced_totals).items():
+        path = os.path.join(out_dir, "_work", name)
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def analyse_fits(fits: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four per-meter results and the horizon from fitted parameters."""
+    return {
+        "loss": fits["loss"],
+        "peak": forecast.forecast_peak_load(fits["peak_params"]),
+        "next_day": forecast.forecast_next_day(fits["daily_params"]),
+        "horizon": forecast_jobs.horizon_from_params(fits["daily_params"]),
+    }
+
+
 def analyse(priced_totals: DataFrame) -> dict[str, DataFrame]:
     """The four per-meter analyses and the horizon over priced hourly totals."""
-    loss = revenue.outage_revenue_loss(priced_totals)
-    peak_keys = ["meter_id", "day_type"]
-    peak_params = series.series_params(
-        series.period_changes(rollups.peak_series(priced_totals), peak_keys), peak_keys, anchor=series.MONTH_FIRST
-    )
-    peak = forecast.forecast_peak_load(peak_params)
-    daily_params = series.series_params(series.period_changes(rollups.daily_series(priced_totals)))
-    next_day = forecast.forecast_next_day(daily_params)
-    horizon = forecast_jobs.horizon_from_params(daily_params)
-    return {"loss": loss, "peak": peak, "next_day": next_day, "horizon": horizon}
+    return analyse_fits(fit(priced_totals))
 
 
 def metric_frames(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -71,7 +98,7 @@ def run_energy_report(spark: SparkSession, lines: DataFrame, out_dir: str, on_er
 
     totals = materialised_totals(spark, spark.read.parquet(os.path.join(out_dir, "readings")), out_dir)
 
-    results = analyse(totals)
+    results = analyse_fits(materialised_fits(spark, totals, out_dir))
     text_results.write_metrics(metric_frames(results), out_dir)
     text_results.write_horizon(results["horizon"], os.path.join(out_dir, "horizon"))
 
@@ -105,7 +132,7 @@ def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four scalar results as text folders and read them back."""
     out_dir = fresh_work_dir(spark, "write_metrics")
     readings = cleaning.ingest_readings(tables.meter_lines(spark, data_dir))
-    results = analyse(materialised_totals(spark, readings, out_dir))
+    results = analyse_fits(materialised_fits(spark, materialised_totals(spark, readings, out_dir), out_dir))
     text_results.write_metrics(metric_frames(results), out_dir)
     return text_results.read_metrics(spark, out_dir, METRICS)
 
