@@ -96,3 +96,22 @@ def test_drop_filters_keep_everything_else(spark):
     assert not any("?" in k for k in kept) and "" in kept and len(kept) == 8
     kept = [r.line for r in cleaning.drop_headers(lines).collect()]
     assert not any("Global_active_power;Global_reactive_power" in k for k in kept) and len(kept) == 7
+
+
+def test_calendar_and_rollup_keys_ignore_session_time_zone(spark):
+    from meterlytics.operators import rollups
+
+    lines = lines_frame(spark, CASE_A + ["31/03/2024;02:30:00;1;0;230;1;1;0;0", "27/10/2024;02:30:00;1;0;230;1;1;0;0"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            readings = cleaning.ingest_readings(lines)
+            cal = sorted(tuple(r) for r in features.with_calendar(readings).collect())
+            hours = sorted((r.date, r.hour, r.n_readings) for r in rollups.rollup_hourly(rollups.hourly_totals(readings)).collect())
+            seen.append((cal, hours))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
+    assert (dt.date(2024, 3, 31), 2, 1) in seen[0][1]
