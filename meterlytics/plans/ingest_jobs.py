@@ -4,11 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from meterlytics.operators import cleaning, features
 from meterlytics.plans import common, sql_common
+from meterlytics.schema import MEASURES
+from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
 
 
+def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, on_error: str = "drop") -> DataFrame:
+    """Ingest raw lines into ``out_dir/readings`` and ``out_dir/quarantine``; return the readings table.
+
+    In fail mode the first bad line stops the job before anything is written.  Readings are
+    range-partitioned on (meter_id, ts) before the write partitioned by meter_id: each task
+    holds a contiguous slice of meters and writes few files, and a meter holding a large
+    share of the readings is split over several tasks.
+    """
+    readings = cleaning.ingest_readings(lines, on_error=on_error)
+    cleaning.quarantine_bad_lines(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    readings_dir = os.path.join(out_dir, "readings")
+    readings.repartitionByRange("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
+        readings_dir
+    )
+    return spark.read.parquet(readings_dir).select("meter_id", "ts", *MEASURES)
+
+
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines without the missing-value marker '?'."""
     lines = tables.meter_lines(spark, data_dir)
@@ -22,8 +43,8 @@ def drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every valid export line (drop mode)."""
-    return common.readings(spark, data_dir)
+    """Typed readings of every valid export line (drop mode), written and read back."""
+    return run_ingest(spark, tables.meter_lines(spark, data_dir), fresh_work_dir(spark, "ingest"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

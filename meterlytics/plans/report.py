@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import cleaning, forecast, revenue, rollups, series
-from meterlytics.plans import forecast_jobs
+from meterlytics.plans import forecast_jobs, ingest_jobs
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables, text_results
 
@@ -88,15 +88,8 @@ def run_energy_report(spark: SparkSession, lines: DataFrame, out_dir: str, on_er
     peak_weekend_kwh, next_day_kwh and horizon_days (horizon lines written).  A meter
     with a short series gets null forecasts instead of failing the run.
     """
-    readings = cleaning.ingest_readings(lines, on_error=on_error)
-    cleaning.quarantine_bad_lines(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    # Range partitioning on (meter_id, ts) gives each task a contiguous slice of meters, so
-    # each writes few files, while a meter with a large share of readings spans several tasks.
-    readings.repartitionByRange("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
-        os.path.join(out_dir, "readings")
-    )
-
-    totals = materialised_totals(spark, spark.read.parquet(os.path.join(out_dir, "readings")), out_dir)
+    readings = ingest_jobs.run_ingest(spark, lines, out_dir, on_error=on_error)
+    totals = materialised_totals(spark, readings, out_dir)
 
     results = analyse_fits(materialised_fits(spark, totals, out_dir))
     text_results.write_metrics(metric_frames(results), out_dir)

@@ -115,3 +115,22 @@ def test_calendar_and_rollup_keys_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seen[0] == seen[1] == seen[2]
     assert (dt.date(2024, 3, 31), 2, 1) in seen[0][1]
+
+
+def test_run_ingest_writes_readings_and_quarantine(spark):
+    import os
+    import tempfile
+
+    from meterlytics.plans.ingest_jobs import run_ingest
+
+    lines = lines_frame(spark, CASE_A + ["01/02/2024;07:06:00;abc;0.25;230;6;1;2;3"])
+    out = os.path.join(tempfile.mkdtemp(prefix="meterlytics-test-"), "ingest")
+    readings = run_ingest(spark, lines, out)
+    assert readings.count() == 3
+    assert os.path.isdir(os.path.join(out, "readings", "meter_id=M1"))
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(b.source_file, b.line_no, b.reason) for b in bad] == [("meter_id=M1/2024-02/readings_test.txt", 8, "number")]
+    failed = os.path.join(tempfile.mkdtemp(prefix="meterlytics-test-"), "ingest")
+    with pytest.raises(cleaning.BadLineError):
+        run_ingest(spark, lines, failed, on_error="fail")
+    assert not os.path.exists(failed)
