@@ -101,11 +101,18 @@ def gaps(readings: DataFrame) -> DataFrame:
     first and last ts, one row per meter-day.  No window ever holds a meter's whole history.
     """
     times = readings.select("meter_id", "ts").distinct().withColumn("date", F.col("ts").cast("date"))
-    w_day = Window.partitionBy("meter_id", "date").orderBy("ts")
-    within = times.select("meter_id", F.lag("ts").over(w_day).alias("before"), F.col("ts").alias("after"))
-    days = times.groupBy("meter_id", "date").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    day = Window.partitionBy("meter_id", "date")
+    framed = times.select(
+        "meter_id",
+        "date",
+        "ts",
+        F.lag("ts").over(day.orderBy("ts")).alias("before"),
+        F.max("ts").over(day).alias("day_last"),
+    )
+    within = framed.filter(F.col("before").isNotNull()).select("meter_id", "before", F.col("ts").alias("after"))
+    firsts = framed.filter(F.col("before").isNull())
     w_meter = Window.partitionBy("meter_id").orderBy("date")
-    across = days.select("meter_id", F.lag("last_ts").over(w_meter).alias("before"), F.col("first_ts").alias("after"))
+    across = firsts.select("meter_id", F.lag("day_last").over(w_meter).alias("before"), F.col("ts").alias("after"))
     pairs = within.unionByName(across).filter(F.col("before").isNotNull())
     us = calendar.epoch_micros(F.col("after")) - calendar.epoch_micros(F.col("before"))
     one_minute = F.expr("INTERVAL 1 MINUTE")

@@ -65,37 +65,47 @@ def duplicate_readings(lines: DataFrame) -> DataFrame:
 def missing_value_runs(lines: DataFrame) -> DataFrame:
     """Runs of consecutive missing-value lines per file, the outages a meter recorded.
 
-    Run starts and ends are found by equi-joins on (source_file, line_no +- 1), which spread
-    evenly whatever the size of a file; only the much smaller sets of starts and ends are
-    numbered per file to pair them up.
+    Each missing line emits itself and a marker on each neighbouring line number; one
+    aggregation by (source_file, line_no), which spreads evenly whatever the size of a
+    file, then shows which lines start or end a run.  Only those boundary lines are
+    ordered per file to pair each start with its end.  Copies of a line count once.
     """
-    missing = (
-        lines.filter(F.coalesce(parsing.is_missing(F.col("line")), F.lit(False)))
-        .select("meter_id", "source_file", "line_no", parsing.line_wall_clock(F.col("line")).alias("line_ts"))
-        .dropDuplicates(["source_file", "line_no"])
+    missing = lines.filter(F.coalesce(parsing.is_missing(F.col("line")), F.lit(False))).select(
+        "meter_id", "source_file", "line_no", parsing.line_wall_clock(F.col("line")).alias("line_ts")
     )
-    keys = missing.select("source_file", "line_no")
-    prev = keys.select("source_file", (F.col("line_no") + 1).alias("line_no"))
-    nxt = keys.select("source_file", (F.col("line_no") - 1).alias("line_no"))
-    starts = missing.join(prev, ["source_file", "line_no"], "left_anti")
-    ends = missing.join(nxt, ["source_file", "line_no"], "left_anti")
-    w = Window.partitionBy("source_file").orderBy("line_no")
-    s = starts.select(
-        "meter_id", "source_file", F.col("line_no").alias("first_line_no"),
-        F.col("line_ts").alias("first_ts"), F.row_number().over(w).alias("k"),
-    )
-    e = ends.select(
-        "source_file", F.col("line_no").alias("last_line_no"),
-        F.col("line_ts").alias("last_ts"), F.row_number().over(w).alias("k"),
+    marks = F.array(
+        F.struct(F.col("line_no").alias("at"), F.lit(0).alias("kind")),
+        F.struct((F.col("line_no") + 1).alias("at"), F.lit(1).alias("kind")),
+        F.struct((F.col("line_no") - 1).alias("at"), F.lit(2).alias("kind")),
     )
-    return s.join(e, ["source_file", "k"]).select(
+    events = missing.select("meter_id", "source_file", "line_ts", F.inline(marks))
+    is_self = F.col("kind") == 0
+    lines_at = events.groupBy("source_file", F.col("at").alias("line_no")).agg(
+        F.max(F.when(is_self, F.col("meter_id"))).alias("meter_id"),
+        F.max(F.when(is_self, F.col("line_ts"))).alias("line_ts"),
+        F.max(is_self.cast("int")).alias("is_missing"),
+        F.max((F.col("kind") == 1).cast("int")).alias("after_missing"),
+        F.max((F.col("kind") == 2).cast("int")).alias("before_missing"),
+    ).filter(F.col("is_missing") == 1)
+    # Boundary lines only (a run's first and last line); the end of a run is the start
+    # itself or the next boundary line of the same file.
+    is_start = F.col("after_missing") == 0
+    is_end = F.col("before_missing") == 0
+    bounds = lines_at.filter(is_start | is_end)
+    w = Window.partitionBy("source_file").orderBy("line_no")
+    paired = bounds.select(
+        "meter_id", "source_file", "line_no", "line_ts", is_start.alias("is_start"), is_end.alias("is_end"),
+        F.lead("line_no").over(w).alias("next_line_no"), F.lead("line_ts").over(w).alias("next_ts"),
+    ).filter(F.col("is_start"))
+    last_line_no = F.when(F.col("is_end"), F.col("line_no")).otherwise(F.col("next_line_no"))
+    return paired.select(
         "meter_id",
         "source_file",
-        "first_line_no",
-        "last_line_no",
-        (F.col("last_line_no") - F.col("first_line_no") + 1).alias("n_lines"),
-        "first_ts",
-        "last_ts",
+        F.col("line_no").alias("first_line_no"),
+        last_line_no.alias("last_line_no"),
+        (last_line_no - F.col("line_no") + 1).alias("n_lines"),
+        F.col("line_ts").alias("first_ts"),
+        F.when(F.col("is_end"), F.col("line_ts")).otherwise(F.col("next_ts")).alias("last_ts"),
     )
 
 
