@@ -32,6 +32,13 @@ def epoch_millis(ts: Column) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(1000)).cast("long")
 
 
+def epoch_millis_in_zone(ts: Column, tz: str) -> Column:
+    """Whole milliseconds since the epoch, reading the wall-clock time in zone ``tz``."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    zoned = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit(tz))
+    return F.unix_millis(zoned)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, with fractions."""
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(US_PER_SECOND))

@@ -24,9 +24,16 @@ def with_calendar(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_epoch_ms(readings: DataFrame) -> DataFrame:
-    """Add each reading's id: whole milliseconds since the epoch, wall clock read as UTC."""
-    return readings.select("meter_id", "ts", calendar.epoch_millis(F.col("ts")).alias("epoch_ms"))
+def with_epoch_ms(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add each reading's id: whole milliseconds since the epoch.
+
+    The wall-clock time is read in ``tz`` (UTC by default), never in the session's zone.
+    """
+    if tz == "UTC":
+        epoch = calendar.epoch_millis(F.col("ts"))
+    else:
+        epoch = calendar.epoch_millis_in_zone(F.col("ts"), tz)
+    return readings.select("meter_id", "ts", epoch.alias("epoch_ms"))
 
 
 def with_energy(readings: DataFrame) -> DataFrame:

@@ -134,3 +134,9 @@ def test_run_ingest_writes_readings_and_quarantine(spark):
     with pytest.raises(cleaning.BadLineError):
         run_ingest(spark, lines, failed, on_error="fail")
     assert not os.path.exists(failed)
+
+
+def test_epoch_ms_in_another_zone(spark):
+    lines = lines_frame(spark, ["01/07/2024;12:00:00;1;0;230;1;0;0;0", "01/01/2024;12:00:00;1;0;230;1;0;0;0"])
+    rows = features.with_epoch_ms(cleaning.ingest_readings(lines), tz="Europe/Berlin").orderBy("ts").collect()
+    assert [r.epoch_ms for r in rows] == [1704106800000, 1719828000000]
