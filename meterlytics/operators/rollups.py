@@ -140,6 +140,13 @@ def daily_series(totals: DataFrame) -> DataFrame:
     )
 
 
+def daily_series_from_readings(readings: DataFrame) -> DataFrame:
+    """The daily series aggregated straight from readings, for jobs that need no hourly grain."""
+    return readings.groupBy("meter_id", F.col("ts").cast("date").alias("period")).agg(
+        energy_wh(F.sum("active_kw")).alias("energy_wh")
+    )
+
+
 def peak_series(
     totals: DataFrame, first: int = PEAK_FIRST_HOUR, last: int = PEAK_LAST_HOUR
 ) -> DataFrame:

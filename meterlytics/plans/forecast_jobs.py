@@ -10,7 +10,7 @@ from meterlytics.plans import common, sql_common
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.daily_series(common.hourly_totals(spark, data_dir))
+    return rollups.daily_series_from_readings(common.readings(spark, data_dir))
 
 
 def _peak(spark: SparkSession, data_dir: str) -> DataFrame:

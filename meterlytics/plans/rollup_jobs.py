@@ -33,7 +33,7 @@ def rollup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily whole-house energy series."""
-    return rollups.daily_series(common.hourly_totals(spark, data_dir))
+    return rollups.daily_series_from_readings(common.readings(spark, data_dir))
 
 
 def peak_series(spark: SparkSession, data_dir: str) -> DataFrame:
