@@ -16,15 +16,16 @@ from meterlytics.sources import tables
 def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, on_error: str = "drop") -> DataFrame:
     """Ingest raw lines into ``out_dir/readings`` and ``out_dir/quarantine``; return the readings table.
 
-    In fail mode the first bad line stops the job before anything is written.  Readings are
-    range-partitioned on (meter_id, ts) before the write partitioned by meter_id: each task
-    holds a contiguous slice of meters and writes few files, and a meter holding a large
-    share of the readings is split over several tasks.
+    In fail mode the first bad line stops the job before anything is written.  Raw lines
+    arrive file by file and each export file holds one meter, so a scan task sees few
+    meters; sorting inside each task groups them, and every task writes one file per meter
+    it holds.  No shuffle or sampling pass is needed, lines are parsed once per output, and
+    a meter with a large share of the readings stays spread over the tasks that read it.
     """
     readings = cleaning.ingest_readings(lines, on_error=on_error)
     cleaning.quarantine_bad_lines(lines).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     readings_dir = os.path.join(out_dir, "readings")
-    readings.repartitionByRange("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
+    readings.sortWithinPartitions("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
         readings_dir
     )
     return spark.read.parquet(readings_dir).select("meter_id", "ts", *MEASURES)
