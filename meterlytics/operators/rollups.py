@@ -160,3 +160,19 @@ def peak_series(
         )
         .agg(energy_wh(F.sum("active_kw_sum")).alias("energy_wh"))
     )
+
+
+def peak_series_from_readings(
+    readings: DataFrame, first: int = PEAK_FIRST_HOUR, last: int = PEAK_LAST_HOUR
+) -> DataFrame:
+    """The peak series aggregated straight from readings, for jobs that need no hourly grain."""
+    date = F.col("ts").cast("date")
+    return (
+        readings.filter(F.hour("ts").between(first, last))
+        .groupBy(
+            "meter_id",
+            calendar.day_type(date).alias("day_type"),
+            calendar.month_start(date).alias("period"),
+        )
+        .agg(energy_wh(F.sum("active_kw")).alias("energy_wh"))
+    )

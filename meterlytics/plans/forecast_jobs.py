@@ -14,7 +14,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.peak_series(common.hourly_totals(spark, data_dir))
+    return rollups.peak_series_from_readings(common.readings(spark, data_dir))
 
 
 def daily_params(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly peak-window energy, weekday and weekend series."""
-    return rollups.peak_series(common.hourly_totals(spark, data_dir))
+    return rollups.peak_series_from_readings(common.readings(spark, data_dir))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
