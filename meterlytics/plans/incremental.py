@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -40,18 +44,22 @@ class KeyedStore:
         self._committed: set[int] | None = None
 
     def committed(self) -> set[int]:
-        """Batch numbers whose rows are fully written (one small row per batch)."""
+        """Batch numbers whose rows are fully written: one empty marker file per batch."""
         if self._committed is None:
-            if not _exists(self.spark, self.log_path):
-                self._committed = set()
-            else:
-                rows = self.spark.read.parquet(self.log_path).select("batch").collect()
-                self._committed = {r.batch for r in rows}
+            fs, hpath = fs_path(self.spark, self.log_path)
+            found = set()
+            if fs.exists(hpath):
+                for status in fs.listStatus(hpath):
+                    name = status.getPath().getName()
+                    if name.startswith("batch-"):
+                        found.add(int(name.removeprefix("batch-")))
+            self._committed = found
         return set(self._committed)
 
     def commit(self, batch: int) -> None:
-        row = self.spark.createDataFrame([(True,)], "committed boolean")
-        row.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch={batch}"))
+        """Record a batch as committed, after its rows are written."""
+        fs, hpath = fs_path(self.spark, os.path.join(self.log_path, f"batch-{batch}"))
+        fs.create(hpath, True).close()
         self.committed()
         self._committed.add(batch)
 
@@ -59,7 +67,7 @@ class KeyedStore:
         return df.withColumn("_month", F.date_format(F.col(self.date_col), "yyyy-MM"))
 
     def _versions(self, before: int | None) -> DataFrame | None:
-        if not _exists(self.spark, self.data_path):
+        if not path_exists(self.spark, self.data_path):
             return None
         data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
         done = self.committed()

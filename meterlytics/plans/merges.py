@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from meterlytics.operators import cleaning, rollups
 from meterlytics.operators import feed as feed_ops
 from meterlytics.plans import sql_common
-from meterlytics.plans.incremental import KeyedStore
+from meterlytics.plans.incremental import KeyedStore, fs_path, path_exists
 from meterlytics.schema import MEASURES
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
@@ -71,6 +71,25 @@ def batch_keys(df: DataFrame, ts_col: str, unit: str) -> list:
     return [r.k for r in keys.collect()]
 
 
+def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str) -> list[DataFrame]:
+    """Split an input table into its batches once, oldest first.
+
+    The input is written below ``root/_input`` partitioned by batch key (kept for re-runs),
+    so each batch later reads only its own partition instead of filtering the whole table.
+    """
+    path = os.path.join(root, "_input")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        key = F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd")
+        df.withColumn("_batch", key).sortWithinPartitions("_batch").write.mode("overwrite").partitionBy(
+            "_batch"
+        ).parquet(path)
+    fs, hpath = fs_path(spark, path)
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("_batch=")
+    )
+    return [spark.read.schema(df.schema).parquet(os.path.join(path, n)) for n in names]
+
+
 def _add_totals(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     joined = old.alias("o").join(new.alias("n"), keys, "full_outer")
     return joined.select(
@@ -88,12 +107,12 @@ def merge_daily_batch(store: KeyedStore, batch: int, lines: DataFrame) -> None:
 
 def run_merge_late_files_daily(spark: SparkSession, lines: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take export files in landed_at batches and keep a stored daily rollup current."""
-    store = KeyedStore(spark, root, ["meter_id", "date"], DAILY_TOTALS_SCHEMA)
+    store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], DAILY_TOTALS_SCHEMA)
     done = store.committed()
-    for n, key in enumerate(batch_keys(lines, "landed_at", unit)):
+    for n, batch in enumerate(staged_batches(spark, lines, "landed_at", unit, root)):
         if n in done:
             continue
-        merge_daily_batch(store, n, lines.filter(batch_key(F.col("landed_at"), unit) == F.lit(key)))
+        merge_daily_batch(store, n, batch)
     return stored_daily(store)
 
 
@@ -115,12 +134,12 @@ def upsert_feed_batch(store: KeyedStore, batch: int, messages: DataFrame) -> Dat
 
 def run_upsert_feed_readings(spark: SparkSession, feed: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take feed messages in received_at batches and merge them into a stored readings table."""
-    store = KeyedStore(spark, root, ["meter_id", "ts"], FEED_STORE_SCHEMA)
+    store = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
     done = store.committed()
-    for n, key in enumerate(batch_keys(feed, "received_at", unit)):
+    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root)):
         if n in done:
             continue
-        upsert_feed_batch(store, n, feed.filter(batch_key(F.col("received_at"), unit) == F.lit(key)))
+        upsert_feed_batch(store, n, batch)
     return store.current().drop("date")
 
 
@@ -144,10 +163,10 @@ def run_merge_feed_hourly(spark: SparkSession, feed: DataFrame, root: str, unit:
     readings = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
     hourly = KeyedStore(spark, os.path.join(root, "hourly"), ["meter_id", "date", "hour"], HOURLY_TOTALS_SCHEMA)
     done = hourly.committed()
-    for n, key in enumerate(batch_keys(feed, "received_at", unit)):
+    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root)):
         if n in done:
             continue
-        merge_feed_hourly_batch(readings, hourly, n, feed.filter(batch_key(F.col("received_at"), unit) == F.lit(key)))
+        merge_feed_hourly_batch(readings, hourly, n, batch)
     return rollups.finish(hourly.current(), ["meter_id", "date", "hour"])
 
 

@@ -41,15 +41,17 @@ def test_daily_merge_rerun_of_a_batch_counts_nothing_twice(spark, data_dirs):
     d = data_dirs["sf0.001"]
     lines = tables.meter_lines(spark, d)
     root = _work()
-    keys = merges.batch_keys(lines, "landed_at", "year")
-    store = KeyedStore(spark, root, ["meter_id", "date"], merges.DAILY_TOTALS_SCHEMA)
-    first = lines.filter(merges.batch_key(F.col("landed_at"), "year") == F.lit(keys[0]))
-    merges.merge_daily_batch(store, 0, first)
-    # The same batch again, as after a failure between its write and the caller's bookkeeping.
-    merges.merge_daily_batch(store, 0, first)
+    batches = merges.staged_batches(spark, lines, "landed_at", "year", root)
+    assert len(batches) >= 2
+    store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], merges.DAILY_TOTALS_SCHEMA)
+    merges.merge_daily_batch(store, 0, batches[0])
+    merges.merge_daily_batch(store, 1, batches[1])
+    # Batch 1 again, as after a failure between its write and the caller's bookkeeping.
+    merges.merge_daily_batch(store, 1, batches[1])
     got = merges.run_merge_late_files_daily(spark, lines, root, unit="year")
     expected = rollup_jobs.rollup_daily(spark, d)
     assert_same_rows(_rows(got.select(*expected.columns)), _rows(expected))
+    assert store.committed() >= {0, 1}
 
 
 def test_feed_upsert_is_order_and_repeat_independent(spark, data_dirs):
