@@ -100,7 +100,9 @@ def _stage(spark, feed, landing, n_files):
 
 @pytest.fixture(scope="module")
 def small_feed(spark, data_dirs):
-    return tables.meter_feed(spark, data_dirs["sf0.001"]).cache()
+    feed = tables.meter_feed(spark, data_dirs["sf0.001"]).cache()
+    yield feed
+    feed.unpersist()
 
 
 def test_dedup_stream_survives_restart(spark, small_feed):
