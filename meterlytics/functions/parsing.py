@@ -135,12 +135,6 @@ def number_text(field: Column) -> Column:
     return F.regexp_extract(field, NUMBER_PATTERN, 1)
 
 
-def number_value(field: Column) -> Column:
-    """The field as a double, null when it is not a decimal number."""
-    text = number_text(field)
-    return F.when(text != "", text.try_cast("double"))
-
-
 def is_valid(line: Column) -> Column:
     """True for a readable reading line that is neither a missing-value nor a header line.
 

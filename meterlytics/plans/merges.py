@@ -65,12 +65,6 @@ def batch_key(ts: Column, unit: str) -> Column:
     return F.trunc(date, "year")
 
 
-def batch_keys(df: DataFrame, ts_col: str, unit: str) -> list:
-    """The distinct batch keys in time order; one small row per batch reaches the driver."""
-    keys = df.select(batch_key(F.col(ts_col), unit).alias("k")).distinct().orderBy("k")
-    return [r.k for r in keys.collect()]
-
-
 def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str) -> list[DataFrame]:
     """Split an input table into its batches once, oldest first.
 
