@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions import calendar
@@ -61,3 +61,18 @@ def day_type_hourly_profile(priced_hours: DataFrame) -> DataFrame:
             (F.col("cost") / F.col("n_days")).alias("mean_cost"),
         )
     )
+
+
+def top_meters(monthly: DataFrame, k: int = 10) -> DataFrame:
+    """The k meters with the most energy per calendar month; ties go to the smaller meter_id.
+
+    The rank filter becomes a per-partition top-k before the shuffle, so only k rows per
+    month and map task travel, however many meters there are.
+    """
+    w = Window.partitionBy("year", "month").orderBy(F.col("energy_wh").desc(), F.col("meter_id").asc())
+    return (
+        monthly.select("meter_id", "year", "month", "energy_wh")
+        .withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .select("year", "month", F.col("rank").cast("int").alias("rank"), "meter_id", "energy_wh")
+    )

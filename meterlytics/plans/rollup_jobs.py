@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import features, revenue, rollups
@@ -85,18 +85,8 @@ def day_type_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_meters_by_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k meters with the most energy in each calendar month.
-
-    The rank filter becomes a per-partition top-k before the shuffle, so only k rows per
-    month and map task travel, however many meters there are.
-    """
-    monthly = rollup_monthly(spark, data_dir).select("meter_id", "year", "month", "energy_wh")
-    w = Window.partitionBy("year", "month").orderBy(F.col("energy_wh").desc(), F.col("meter_id").asc())
-    return (
-        monthly.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("year", "month", F.col("rank").cast("int").alias("rank"), "meter_id", "energy_wh")
-    )
+    """The k meters with the most energy in each calendar month."""
+    return revenue.top_meters(rollup_monthly(spark, data_dir), k)
 
 
 def peak_load_share(spark: SparkSession, data_dir: str) -> DataFrame:

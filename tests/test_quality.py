@@ -67,3 +67,18 @@ def test_feed_gaps_match_brute_force(spark):
         if b - a > 1:
             expected.append((base + dt.timedelta(minutes=a + 1), base + dt.timedelta(minutes=b - 1), b - a - 1))
     assert got == expected
+
+
+def test_top_meters_by_month_breaks_ties_by_meter_id(spark):
+    from meterlytics.operators import cleaning, revenue, rollups
+
+    # Invented meters: several share the same monthly energy, so the text order of ids decides.
+    rows = []
+    for i, kw in enumerate([5, 3, 3, 3, 9, 1, 3, 7, 2, 3, 3, 4]):
+        meter = f"M{(i * 7) % 12:02d}"
+        rows.append((meter, f"meter_id={meter}/f.txt", 1, LANDED, f"01/02/2024;07:00:00;{kw};0;230;1;0;0;0"))
+    lines = spark.createDataFrame(rows, METER_LINES_SCHEMA)
+    monthly = rollups.rollup_monthly(rollups.priced(rollups.hourly_totals(cleaning.ingest_readings(lines))))
+    got = [r.meter_id for r in revenue.top_meters(monthly).orderBy("rank").collect()]
+    brute = [m for m, _ in sorted(((r[0], float(r[4].split(";")[2])) for r in rows), key=lambda x: (-x[1], x[0]))][:10]
+    assert got == brute
