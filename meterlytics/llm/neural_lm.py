@@ -15,6 +15,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,9 @@ FREQUENT_WORDS = 500_000
 #: Words that a task remembers.
 REMEMBERED = 1_000_000
 
+#: Texts that are read together.
+TOGETHER = 256
+
 #: Stands for the end of a text; no word holds white space.
 END = b"\n"
 
@@ -118,34 +122,51 @@ def train(pairs: np.ndarray, seed: int = 1) -> np.ndarray:
 
 
 class Vocabulary(dict):
-    """Places of words in arrays of their class, id and count; as a mapping, from the word's bytes."""
+    """Places of words in arrays of their id, count and class; as a mapping, from the word's bytes."""
 
     def __init__(self, classes: dict[int, int], frequent: np.ndarray, counts: np.ndarray):
         super().__init__()
-        self.classes, self.frequent, self.counts = classes, frequent, counts
-        self.ids = np.zeros(REMEMBERED, np.int64)
-        self.count_of = np.zeros(REMEMBERED, np.int64)
-        self.class_of = np.zeros(REMEMBERED, np.int32)
-
-    def __missing__(self, word: bytes) -> int:
-        place = len(self)
-        number = word_id(word)
-        at = int(np.searchsorted(self.frequent, number))
-        known = at < len(self.frequent) and self.frequent[at] == number
-        self.ids[place] = number
-        self.count_of[place] = self.counts[at] if known else 0
-        self.class_of[place] = self.classes.get(number, ending(word))
-        self[word] = place
-        return place
-
-    def places(self, text: str | None) -> np.ndarray:
-        """The places of a text's tokens, good until the next call."""
-        found = tokens(text)
-        if len(self) + len(found) > REMEMBERED:
-            self.clear()
-            if len(found) > len(self.ids):
-                self.ids, self.count_of, self.class_of = (np.zeros(len(found), a.dtype) for a in (self.ids, self.count_of, self.class_of))
-        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+        own = np.array(sorted(classes.items()), np.int64)
+        self.own, self.own_class = own[:, 0], own[:, 1]
+        self.frequent, self.counts = frequent, counts
+        self.ids, self.count_of, self.class_of = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _learn(self, new: list[bytes]) -> None:
+        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)).view(np.int64)
+        at, is_frequent = _find(self.frequent, ids)
+        own_at, is_own = _find(self.own, ids)
+        count, ends = np.zeros(len(new), np.int64), np.fromiter(map(ending, new), np.int64, len(new))
+        count[is_frequent] = self.counts[at[is_frequent]]
+        ends[is_own] = self.own_class[own_at[is_own]]
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        self.ids, self.count_of, self.class_of = (
+            np.concatenate(pair) for pair in ((self.ids, ids), (self.count_of, count), (self.class_of, ends))
+        )
+
+    def read(self, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time: the places of all their tokens, and where each text starts."""
+        for first in range(0, len(texts), TOGETHER):
+            found = [tokens(text) for text in texts.iloc[first : first + TOGETHER]]
+            if len(self) > REMEMBERED:
+                self.clear()
+                self.ids, self.count_of, self.class_of = (np.zeros(0, np.int64) for _ in range(3))
+            self._learn(list(set().union(*found).difference(self)))
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            places = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
+            yield places, lengths.cumsum() - lengths
+
+
+def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values stand in a sorted array, and which of them it holds."""
+    if not len(ordered):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.searchsorted(ordered, values).clip(max=len(ordered) - 1)
+    return at, ordered[at] == values
+
+
+def _classes_before(row: np.ndarray) -> np.ndarray:
+    """The class before each token; a text starts after the end of another."""
+    return np.concatenate(([ENDINGS], row[:-1]))
 
 
 def class_pairs(texts: DataFrame, vocabulary: tuple) -> np.ndarray:
@@ -156,11 +177,9 @@ def class_pairs(texts: DataFrame, vocabulary: tuple) -> np.ndarray:
         known = Vocabulary(*shared.value)
         cells = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            found = [known.class_of[known.places(text)] for text in batch["text"]]
-            if found:
-                row = np.concatenate(found).astype(np.int64)
-                before = np.roll(row, 1)  # each text ends with the class that precedes the next one
-                cells += np.bincount(before * CLASSES + row, minlength=len(cells))
+            for places, _ in known.read(batch["text"]):
+                row = known.class_of[places]
+                cells += np.bincount(_classes_before(row) * CLASSES + row, minlength=len(cells))
         used = np.flatnonzero(cells)
         yield pd.DataFrame({"cell": used, "n": cells[used]})
 
@@ -200,7 +219,7 @@ def scored(docs: DataFrame, is_training: str, text: str = "text") -> DataFrame:
     share = np.where(np.arange(CLASSES) < ENDINGS, np.log10(np.maximum(ending_size, 0.5)), 0.0)
 
     vocabulary = (classes, ids, number)
-    log_p = (train(class_pairs(texts, vocabulary)) / math.log(10) - share).astype(np.float32)
+    log_p = train(class_pairs(texts, vocabulary)) / math.log(10) - share
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, log_p))
 
     @F.pandas_udf("n_tokens long, n_known long, base double, model double, rare array<long>")
@@ -208,15 +227,17 @@ def scored(docs: DataFrame, is_training: str, text: str = "text") -> DataFrame:
         words, table = shared.value
         known = Vocabulary(*words)
         for batch in batches:
-            rows = []
-            for value in batch:
-                places = known.places(value)
+            parts = []
+            for places, starts in known.read(batch):
                 row, count = known.class_of[places], known.count_of[places]
-                logs = np.log10(count + 0.5) * (count > 0)
-                before = np.concatenate(([ENDINGS], row[:-1]))
-                model = table[before, row].sum(dtype=float) + logs[row < ENDINGS].sum()
-                rows.append((len(places), int((count > 0).sum()), logs.sum(), model, known.ids[places[(count == 0) & (row != ENDINGS)]]))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "model", "rare"])
+                is_rare = (count == 0) & (row != ENDINGS)
+                logs = np.where(is_rare, 0.0, np.log10(count + 0.5))
+                model = table[_classes_before(row), row] + logs * (row < ENDINGS)
+                part = {"n_tokens": np.diff(starts, append=len(places)), "n_known": np.add.reduceat((count > 0).astype(int), starts)}
+                part |= {"base": np.add.reduceat(logs, starts), "model": np.add.reduceat(model, starts)}
+                rare = np.split(known.ids[places[is_rare]], np.add.reduceat(is_rare.astype(int), starts).cumsum()[:-1])
+                parts.append(pd.DataFrame(part).assign(rare=rare))
+            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "model", "rare"])
 
     marked = docs.withColumn("_m", measured(F.col(text))).drop(text).withColumn("_row", F.monotonically_increasing_id())
     marked = stored(marked, "text-scores")
