@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from meterlytics.schema import HEADER_MARKER, MEASURES, MISSING_MARKER
 
 # Field 1: day/month/4-digit year, 1-2 digit day and month, nothing else.
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # Field 2: hour:minute:second, 1-2 digits each, nothing else.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # Fields 3-9: a decimal number (optional sign, fraction and exponent) inside optional white space.
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = r"^\s*(" + _NUMBER + r")\s*$"
+NUMBER_PATTERN = r"^\s*(" + _NUMBER + r")\s*\z"
 # A whole readable line: date, time, seven numbers, then any further fields.
 VALID_LINE_PATTERN = (
     r"(?s)^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4};[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-    + r"(?:;\s*" + _NUMBER + r"\s*){7}(?:;.*)?$"
+    + r"(?:;\s*" + _NUMBER + r"\s*){7}(?:;.*)?\z"
 )
 
 # Line classes, in the order they are tested.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def normalised_regions(meters: DataFrame) -> DataFrame:
     """meter_id and region trimmed and lower-cased (' EAST', 'East ' and 'east' are one)."""
-    return meters.select("meter_id", F.lower(F.trim(F.col("region"))).alias("region"))
+    return meters.select("meter_id", F.lower(F.regexp_replace("region", r"\A\s+|\s+\z", "")).alias("region"))
 
 
 def with_region(rows: DataFrame, meters: DataFrame) -> DataFrame:

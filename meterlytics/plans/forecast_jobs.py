@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.operators import forecast, rollups, series
 from meterlytics.plans import common, sql_common
+from meterlytics.session import fresh_work_dir
+from meterlytics.sources import text_results
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +95,16 @@ def horizon_from_params(params: DataFrame) -> DataFrame:
     return forecast.forecast_horizon(params.withColumn("start_kwh", start))
 
 
+def written_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 52-week horizon written as text lines in a fresh work folder, read back with line positions."""
+    out_dir = os.path.join(fresh_work_dir(spark, "horizon"), "horizon")
+    text_results.write_horizon(horizon_from_params(daily_params(spark, data_dir)), out_dir)
+    return text_results.read_horizon(spark, out_dir)
+
+
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """kWh for each of the 364 days after each meter's latest day."""
-    return horizon_from_params(daily_params(spark, data_dir))
+    """kWh for each of the 364 days after each meter's latest day, written as text and read back."""
+    return written_horizon(spark, data_dir).select("meter_id", "week", "day", "forecast_date", "forecast_kwh")
 
 
 def fleet_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +128,7 @@ def fleet_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters' 52-week forecasts added up per calendar date."""
-    horizon = forecast_horizon(spark, data_dir).filter(F.col("forecast_kwh").isNotNull())
+    horizon = horizon_from_params(daily_params(spark, data_dir)).filter(F.col("forecast_kwh").isNotNull())
     return horizon.groupBy("forecast_date").agg(
         F.count(F.lit(1)).alias("n_meters"), F.sum("forecast_kwh").alias("total_kwh")
     )

@@ -42,6 +42,8 @@ class KeyedStore:
         self.data_path = os.path.join(root, "data")
         self.log_path = os.path.join(root, "_commits")
         self._committed: set[int] | None = None
+        extra = [("_deleted", T.BooleanType()), ("batch", T.IntegerType()), ("_month", T.StringType())]
+        self.stored_schema = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in extra]])
 
     def committed(self) -> set[int]:
         """Batch numbers whose rows are fully written: one empty marker file per batch."""
@@ -69,33 +71,35 @@ class KeyedStore:
     def _versions(self, before: int | None) -> DataFrame | None:
         if not path_exists(self.spark, self.data_path):
             return None
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
+        data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
         done = self.committed()
         allowed = sorted(b for b in done if before is None or b < before)
         if not allowed:
             return None
         return data.filter(F.col("batch").isin(allowed))
 
+    def _in_months(self, versions: DataFrame, rows: DataFrame) -> DataFrame:
+        months = self._month(rows.select(self.date_col)).select("_month").distinct().collect()
+        return versions.filter(F.col("_month").isin([r["_month"] for r in months]))
+
     def current(
         self, before: int | None = None, touched: DataFrame | None = None, dates: DataFrame | None = None
     ) -> DataFrame:
         """Current rows from committed batches (those before ``before`` if given).
 
         ``touched`` (a frame of keys including the date column) limits the read to those
-        keys; the semi-join on the date partition column prunes all other partitions.
-        ``dates`` (a frame with the date column) limits the read to those partitions only.
+        keys, ``dates`` (a frame with the date column) to those dates.  Their months, which
+        the calendar bounds, become a literal filter that prunes all other partitions.
         """
         cols = [f.name for f in self.schema.fields]
         versions = self._versions(before)
         if versions is None:
             return self.spark.createDataFrame([], self.schema)
         if dates is not None:
-            months = self._month(dates.select(self.date_col)).select("_month").distinct()
-            versions = versions.join(months, "_month", "left_semi")
+            versions = self._in_months(versions, dates)
             versions = versions.join(dates.select(self.date_col).distinct(), self.date_col, "left_semi")
         if touched is not None:
-            months = self._month(touched.select(self.date_col)).select("_month").distinct()
-            versions = versions.join(months, "_month", "left_semi")
+            versions = self._in_months(versions, touched)
             versions = versions.join(touched.select(*self.keys).distinct(), self.keys, "left_semi")
         payload = F.struct(*[c for c in cols if c not in self.keys], "_deleted")
         latest = versions.groupBy(*self.keys).agg(F.max_by(payload, "batch").alias("_v"))

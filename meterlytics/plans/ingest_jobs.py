@@ -8,7 +8,7 @@ import os
 
 from meterlytics.operators import cleaning, features
 from meterlytics.plans import common, sql_common
-from meterlytics.schema import MEASURES
+from meterlytics.schema import MEASURES, READINGS_SCHEMA
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
 
@@ -28,7 +28,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str, on_error: st
     readings.sortWithinPartitions("meter_id", "ts").write.mode("errorifexists").partitionBy("meter_id").parquet(
         readings_dir
     )
-    return spark.read.parquet(readings_dir).select("meter_id", "ts", *MEASURES)
+    return spark.read.schema(READINGS_SCHEMA).parquet(readings_dir).select("meter_id", "ts", *MEASURES)
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

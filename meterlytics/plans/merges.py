@@ -65,23 +65,33 @@ def batch_key(ts: Column, unit: str) -> Column:
     return F.trunc(date, "year")
 
 
-def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str) -> list[DataFrame]:
-    """Split an input table into its batches once, oldest first.
+def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[DataFrame]:
+    """The batches of an input table, in the order in which they are taken.
 
-    The input is written below ``root/_input`` partitioned by batch key (kept for re-runs),
-    so each batch later reads only its own partition instead of filtering the whole table.
+    Rows whose ``identity`` (their file or message id) no earlier run has taken are written
+    below ``root/_input/run=<n>`` by batch key, oldest first.  Batches of earlier runs keep
+    their places, so new data always follows, whatever its date, and each batch later reads
+    only its own partition.  A run that broke off while writing is ignored.
     """
     path = os.path.join(root, "_input")
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-        key = F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd")
-        df.withColumn("_batch", key).sortWithinPartitions("_batch").write.mode("overwrite").partitionBy(
-            "_batch"
-        ).parquet(path)
+    done = [n for n in _folders(spark, path, "run=") if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    key = F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd")
+    new = df.withColumn("_batch", key)
+    for name in done:
+        taken = spark.read.schema(df.schema).parquet(os.path.join(path, name)).select(identity).distinct()
+        new = new.join(taken, identity, "left_anti")
+    runs = len(_folders(spark, path, "run="))
+    latest = f"run={runs:06d}"
+    new.select(*df.columns, "_batch").sortWithinPartitions("_batch").write.partitionBy("_batch").parquet(os.path.join(path, latest))
+    folders = [os.path.join(path, run, n) for run in [*done, latest] for n in _folders(spark, os.path.join(path, run), "_batch=")]
+    return [spark.read.schema(df.schema).parquet(folder) for folder in folders]
+
+
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names below a folder that start with a prefix, in order."""
     fs, hpath = fs_path(spark, path)
-    names = sorted(
-        st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("_batch=")
-    )
-    return [spark.read.schema(df.schema).parquet(os.path.join(path, n)) for n in names]
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n for n in names if n.startswith(prefix))
 
 
 def _add_totals(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -103,7 +113,7 @@ def run_merge_late_files_daily(spark: SparkSession, lines: DataFrame, root: str,
     """Take export files in landed_at batches and keep a stored daily rollup current."""
     store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], DAILY_TOTALS_SCHEMA)
     done = store.committed()
-    for n, batch in enumerate(staged_batches(spark, lines, "landed_at", unit, root)):
+    for n, batch in enumerate(staged_batches(spark, lines, "landed_at", unit, root, "source_file")):
         if n in done:
             continue
         merge_daily_batch(store, n, batch)
@@ -130,7 +140,7 @@ def run_upsert_feed_readings(spark: SparkSession, feed: DataFrame, root: str, un
     """Take feed messages in received_at batches and merge them into a stored readings table."""
     store = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
     done = store.committed()
-    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root)):
+    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root, "reading_id")):
         if n in done:
             continue
         upsert_feed_batch(store, n, batch)
@@ -157,7 +167,7 @@ def run_merge_feed_hourly(spark: SparkSession, feed: DataFrame, root: str, unit:
     readings = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
     hourly = KeyedStore(spark, os.path.join(root, "hourly"), ["meter_id", "date", "hour"], HOURLY_TOTALS_SCHEMA)
     done = hourly.committed()
-    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root)):
+    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root, "reading_id")):
         if n in done:
             continue
         merge_feed_hourly_batch(readings, hourly, n, batch)
@@ -165,9 +175,9 @@ def run_merge_feed_hourly(spark: SparkSession, feed: DataFrame, root: str, unit:
 
 
 def merge_late_files_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily rollup after taking the folder's export files in yearly landing batches."""
+    """Stored daily rollup after taking the folder's export files in daily landing batches."""
     root = fresh_work_dir(spark, "merge_late_files_daily")
-    return run_merge_late_files_daily(spark, tables.meter_lines(spark, data_dir), root, unit="year")
+    return run_merge_late_files_daily(spark, tables.meter_lines(spark, data_dir), root, unit="day")
 
 
 def upsert_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

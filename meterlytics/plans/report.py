@@ -44,7 +44,7 @@ def materialised_fits(spark: SparkSession, priced_totals: DataFrame, out_dir: st
     for name, df in fit(priced_totals).items():
         path = os.path.join(out_dir, "_work", name)
         df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
+        out[name] = spark.read.schema(df.schema).parquet(path)
     return out
 
 
@@ -77,8 +77,9 @@ def metric_frames(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def materialised_totals(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
     """Write priced hourly totals to a work table below ``out_dir`` and read them back."""
     totals_dir = os.path.join(out_dir, "_work", "priced_hourly")
-    rollups.priced(rollups.hourly_totals(readings)).write.mode("errorifexists").parquet(totals_dir)
-    return spark.read.parquet(totals_dir)
+    totals = rollups.priced(rollups.hourly_totals(readings))
+    totals.write.mode("errorifexists").parquet(totals_dir)
+    return spark.read.schema(totals.schema).parquet(totals_dir)
 
 
 def run_energy_report(spark: SparkSession, lines: DataFrame, out_dir: str, on_error: str = "drop") -> DataFrame:
@@ -132,6 +133,4 @@ def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 52-week horizon as text lines and read them back with line positions."""
-    out_dir = os.path.join(fresh_work_dir(spark, "write_horizon"), "horizon")
-    text_results.write_horizon(forecast_jobs.forecast_horizon(spark, data_dir), out_dir)
-    return text_results.read_horizon(spark, out_dir)
+    return forecast_jobs.written_horizon(spark, data_dir)

@@ -3,25 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    Large inputs already split into many file chunks and are returned untouched; only a
-    scan with fewer partitions than the default parallelism (a small file holding few
-    row groups) is hash-partitioned on a key that is unique per row, so CPU-heavy parsing
-    is not left to one task and no meter can crowd a partition.  The check reads planning
-    metadata only.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        # An always-true test on the partition id is nondeterministic, so the optimizer
-        # keeps later filters (the CPU-heavy line checks) above the exchange instead of
-        # pushing them back into the few scan tasks.
-        return df.repartition(target, *keys).filter(F.spark_partition_id() >= 0)
-    return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def meter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines: meter_id, source_file, line_no, landed_at, line."""
-    return spread(read_table(spark, data_dir, "meter_lines"), ["source_file", "line_no"])
+    return read_table(spark, data_dir, "meter_lines")
 
 
 def meter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushed feed messages, delivered at least once."""
-    return spread(read_table(spark, data_dir, "meter_feed"), ["reading_id"])
+    return read_table(spark, data_dir, "meter_feed")
 
 
 def meters(spark: SparkSession, data_dir: str) -> DataFrame:

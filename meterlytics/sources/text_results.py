@@ -35,9 +35,9 @@ def write_metric(values: DataFrame, out_dir: str) -> None:
 
 
 def read_metric(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read one metric folder back as (meter_id, value double)."""
+    """Read one metric folder back as (meter_id, value double); a folder without values has no rows."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("meter_id", T.StringType())])
-    return spark.read.schema(schema).text(out_dir).select("meter_id", F.col("value").try_cast("double").alias("value"))
+    return spark.read.schema(schema).csv(out_dir).select("meter_id", F.col("value").try_cast("double").alias("value"))
 
 
 def write_metrics(metrics: dict[str, DataFrame], out_dir: str) -> None:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlytics.functions import parsing
-from meterlytics.schema import MEASURES
-from meterlytics.sources.text_lines import METER_FOLDER_PATTERN
+from meterlytics.schema import MEASURES, READINGS_SCHEMA
+from meterlytics.sources.text_lines import meter_of_file
 
 
 def split_file_lines(files: DataFrame) -> DataFrame:
@@ -30,16 +30,16 @@ def split_file_lines(files: DataFrame) -> DataFrame:
     """
     parts = files.select(
         F.col("path").alias("source_file"),
-        F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_parts"),
+        F.split(F.col("content").cast("string"), "\n", -1).alias("_parts"),
     )
     exploded = parts.select(
         "source_file", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "_line")
     ).filter((F.col("_pos") < F.col("_n") - 1) | (F.col("_line") != ""))
     return exploded.select(
-        F.regexp_extract(F.col("source_file"), METER_FOLDER_PATTERN, 1).alias("meter_id"),
+        meter_of_file(F.col("source_file")).alias("meter_id"),
         "source_file",
         (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("_line"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("_line"), r"\r\z", "").alias("line"),
     )
 
 
@@ -100,4 +100,4 @@ def run_ingest_stream(spark: SparkSession, landing: str, out_dir: str, files_per
 
 def ingested_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The readings table written by the stream (committed files only)."""
-    return spark.read.parquet(os.path.join(out_dir, "readings")).select("meter_id", "ts", *MEASURES)
+    return spark.read.schema(READINGS_SCHEMA).parquet(os.path.join(out_dir, "readings")).select("meter_id", "ts", *MEASURES)

@@ -41,7 +41,7 @@ def test_daily_merge_rerun_of_a_batch_counts_nothing_twice(spark, data_dirs):
     d = data_dirs["sf0.001"]
     lines = tables.meter_lines(spark, d)
     root = _work()
-    batches = merges.staged_batches(spark, lines, "landed_at", "year", root)
+    batches = merges.staged_batches(spark, lines, "landed_at", "year", root, "source_file")
     assert len(batches) >= 2
     store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], merges.DAILY_TOTALS_SCHEMA)
     merges.merge_daily_batch(store, 0, batches[0])
