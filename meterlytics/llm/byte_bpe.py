@@ -44,7 +44,10 @@ LEAF_BYTES = 6
 NEVER = 1 << 32
 
 #: Chunks, and as many windows and pairs, whose tokens a task remembers.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 250_000
+
+#: Results that a task hands over at once, which bounds its memory.
+TOGETHER = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -159,7 +162,8 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = BytePairCoder(shared.value)
         for batch in batches:
-            yield pd.Series([coder.encode(t or "") for t in batch], dtype=object)
+            for start in range(0, len(batch), TOGETHER):
+                yield pd.Series([coder.encode(t or "") for t in batch.iloc[start : start + TOGETHER]], dtype=object)
 
     return df.withColumn(into, encoded(F.col(text)))
 
@@ -172,7 +176,9 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = BytePairCoder(shared.value)
         for batch in batches:
-            yield pd.Series([coder.decode(np.frombuffer(i or b"", "<u4")) for i in batch], dtype=object)
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.iloc[start : start + TOGETHER]
+                yield pd.Series([coder.decode(np.frombuffer(i or b"", "<u4")) for i in part], dtype=object)
 
     return df.withColumn(into, decoded(F.col(ids)))
 
