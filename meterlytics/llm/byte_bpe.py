@@ -44,7 +44,7 @@ LEAF_BYTES = 6
 NEVER = 1 << 32
 
 #: Chunks, and as many windows and pairs, whose tokens a task remembers.
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 400_000
 
 #: Results that a task hands over at once, which bounds its memory.
 TOGETHER = 256
@@ -132,9 +132,7 @@ class BytePairCoder(dict):
         pieces = [chunk] if plain_word else self.pieces.findall(chunk)
         ids = [i for piece in pieces for i in self.encode_piece(piece.encode())]
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        if len(chunk) <= 64:
+        if len(self) < CACHED_CHUNKS and len(chunk) <= 64:  # frequent chunks come early and stay
             self[chunk] = packed
         return packed
 
