@@ -27,20 +27,23 @@ def meter_coverage(lines: DataFrame) -> DataFrame:
     )
 
 
+def _dated_lines(lines: DataFrame) -> DataFrame:
+    """Valid and missing-value lines with their date; other lines say nothing about a day."""
+    c = cleaning.classify_lines(lines)
+    valid = F.col("line_class") == parsing.VALID
+    missing = (F.col("line_class") == parsing.MISSING) & F.col("line_ts").isNotNull()
+    return c.filter(valid | missing).select(
+        "meter_id", F.col("line_ts").cast("date").alias("date"), "line_ts", valid.alias("valid")
+    )
+
+
 def daily_completeness(lines: DataFrame) -> DataFrame:
     """Per meter and day: valid readings, distinct minutes among them, missing-value lines.
 
     A missing-value line belongs to the date of its own fields 1-2 when those are valid.
     """
-    c = cleaning.classify_lines(lines)
-    valid = F.col("line_class") == parsing.VALID
-    missing = (F.col("line_class") == parsing.MISSING) & F.col("line_ts").isNotNull()
-    rows = c.filter(valid | missing).select(
-        "meter_id",
-        F.col("line_ts").cast("date").alias("date"),
-        valid.alias("valid"),
-        F.when(valid, F.floor(calendar.epoch_micros(F.col("line_ts")) / F.lit(calendar.US_PER_MINUTE))).alias("minute"),
-    )
+    minute = F.floor(calendar.epoch_micros(F.col("line_ts")) / F.lit(calendar.US_PER_MINUTE))
+    rows = _dated_lines(lines).withColumn("minute", F.when(F.col("valid"), minute))
     return rows.groupBy("meter_id", "date").agg(
         F.sum(F.col("valid").cast("long")).alias("n_readings"),
         F.countDistinct("minute").alias("n_minutes"),
@@ -48,6 +51,11 @@ def daily_completeness(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_outages(lines: DataFrame) -> DataFrame:
+    """Per meter and day: whether it has missing-value lines and no valid reading."""
+    return _dated_lines(lines).groupBy("meter_id", "date").agg((~F.bool_or("valid")).alias("whole_day_outage"))
+
+
 def duplicate_readings(lines: DataFrame) -> DataFrame:
     """Readings that occur more than once per (meter_id, ts), with versions and files."""
     r = cleaning.parsed_readings(lines)

@@ -16,7 +16,7 @@ def data_root() -> str:
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in ("meter_lines", "meter_feed", "meters"):
+    for name in ("meter_lines", "meter_feed", "meters", "meter_tariffs"):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
