@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts and keep a document's tokens only if they decode to its text again."""
     ranks = byte_bpe.read_ranks(byte_bpe.tokenizer_file())
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, into="_decoded")
+    coded = byte_bpe.round_trip(docs, ranks, back="_decoded")
     intact = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
     tokens = F.when(intact, F.col("token_ids")).otherwise(F.raise_error(F.lit("a text changed in encoding")).cast("binary"))
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), tokens.alias("token_ids"))

@@ -181,6 +181,25 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into:
     return df.withColumn(into, decoded(F.col(ids)))
 
 
+def round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", back: str = "decoded") -> DataFrame:
+    """Add a text column's token ids and the bytes that they decode to, as ``encode`` and ``decode`` do.
+
+    Both come from one pass in one Python worker, which takes less memory than a worker for each.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids binary, back binary")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = BytePairCoder(shared.value)
+        for batch in batches:
+            for start in range(0, len(batch), TOGETHER):
+                encoded = [coder.encode(t or "") for t in batch.iloc[start : start + TOGETHER]]
+                yield pd.DataFrame({"ids": encoded, "back": [coder.decode(np.frombuffer(i, "<u4")) for i in encoded]}, dtype=object)
+
+    both = df.withColumn("_coded", coded(F.col(text)))
+    return both.withColumns({ids: F.col("_coded.ids"), back: F.col("_coded.back")}).drop("_coded")
+
+
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """Path of a rank file in the tokenizer folder, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -190,7 +209,7 @@ def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Encode every document and decode it again: token count and digests of both results."""
     ranks = read_ranks(tokenizer_file(folder))
     texts = documents(spark, data_dir).select("doc_id", "text")
-    coded = decode(encode(texts, ranks), ranks)
+    coded = round_trip(texts, ranks)
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -57,6 +57,13 @@ def test_encoding_equals_the_tokenizer_library_and_decodes_again(spark, ranks):
         assert row.decoded == text.encode()
 
 
+def test_one_pass_gives_the_same_tokens_and_bytes(spark, ranks):
+    docs = _docs(spark, ODD_TEXTS)
+    both = byte_bpe.round_trip(docs, ranks)
+    assert sorted(both.collect()) == sorted(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect())
+    assert byte_bpe.round_trip(docs.limit(0), ranks).collect() == []
+
+
 def test_language_model_counts_exactly_and_beats_word_frequencies_on_held_out_texts(spark):
     kinds = [["sun", "moon", "star"], ["salt", "bread", "milk"]]
     draw = random.Random(2)
