@@ -26,9 +26,13 @@ SHINGLE = 5
 #: Texts are linked if they share so many percent of their joint runs.
 LEAST_PERCENT = 75
 
-#: Trees of the forest, hashes in a tree's key, and neighbours looked at on each side.
-TREES = 16
-DEPTH = 6
+#: Hashes of a signature.
+HASHES = 96
+
+#: Trees of the forest, hashes in a tree's key, and neighbours looked at on each side.  Where many
+#: texts share a passage, only a deep key brings a pair together, which some of many trees have.
+TREES = 32
+DEPTH = 8
 REACH = 8
 
 #: Neighbours whose signatures agree less are no candidates.  This lies over five standard
@@ -39,8 +43,11 @@ LEAST_AGREEMENT = 0.52
 REMEMBERED = 500_000
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, np.uint64).astype(np.uint32) | np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, np.uint64).astype(np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np.uint32(1)
+_OFFSETS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32)
+
+#: The hashes in the trees' keys, one tree after the other.  The trees share the signature's hashes.
+_ORDERS = np.concatenate([_RANDOM.permutation(HASHES)[:DEPTH] for _ in range(TREES)])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,7 +94,7 @@ def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
             for content in batch["text"]:
                 runs = shingles(content, hashes)
                 least = signature(runs)
-                rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), least.astype(">u4").tobytes(), least.astype(np.uint8).tobytes()))
+                rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), least[_ORDERS].astype(">u4").tobytes(), least.astype(np.uint8).tobytes()))
             yield pd.concat([batch[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_shingles", "same", "keys", "brief"])], axis=1)
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
