@@ -96,27 +96,23 @@ def lateness_report(feed: DataFrame, lateness_s: int = DEFAULT_LATENESS_S) -> Da
 def gaps(readings: DataFrame) -> DataFrame:
     """Stretches of one or more whole minutes with no reading, per meter.
 
-    Consecutive distinct ts more than 60 s apart bound a gap.  Gaps inside a day come from
-    a window partitioned by (meter_id, date); gaps across midnight come from each day's
-    first and last ts, one row per meter-day.  No window ever holds a meter's whole history.
+    Consecutive distinct ts more than 60 s apart bound a gap.  A window partitioned by
+    (meter_id, date) finds the gaps inside a day.  Only these and each day's first ts reach
+    the window per meter, which adds the gaps across midnight.
     """
     times = readings.select("meter_id", "ts").distinct().withColumn("date", F.col("ts").cast("date"))
     day = Window.partitionBy("meter_id", "date")
     framed = times.select(
         "meter_id",
-        "date",
         "ts",
         F.lag("ts").over(day.orderBy("ts")).alias("before"),
         F.max("ts").over(day).alias("day_last"),
     )
-    within = framed.filter(F.col("before").isNotNull()).select("meter_id", "before", F.col("ts").alias("after"))
-    firsts = framed.filter(F.col("before").isNull())
-    w_meter = Window.partitionBy("meter_id").orderBy("date")
-    across = firsts.select("meter_id", F.lag("day_last").over(w_meter).alias("before"), F.col("ts").alias("after"))
-    pairs = within.unionByName(across).filter(F.col("before").isNotNull())
-    us = calendar.epoch_micros(F.col("after")) - calendar.epoch_micros(F.col("before"))
+    apart = calendar.epoch_micros(F.col("ts")) - calendar.epoch_micros(F.col("before")) > F.lit(calendar.US_PER_MINUTE)
+    earlier_day = F.lag("day_last").over(Window.partitionBy("meter_id").orderBy("ts"))
+    bounds = framed.filter(F.col("before").isNull() | apart).withColumn("before", F.coalesce("before", earlier_day))
     one_minute = F.expr("INTERVAL 1 MINUTE")
-    found = pairs.filter(us > F.lit(calendar.US_PER_MINUTE)).select(
+    found = bounds.filter(apart).withColumnRenamed("ts", "after").select(
         "meter_id",
         (F.col("before") + one_minute).alias("gap_start"),
         (F.col("after") - one_minute).alias("gap_end"),

@@ -60,11 +60,16 @@ def forecast_next_day(
     rank: int = REPORTED_RANK,
     seed: int = DEFAULT_SEED,
     draw: DrawFn | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Tomorrow's kWh per series: the rank-th smallest of n_draws one-step scenarios."""
+    """Tomorrow's kWh per series: the rank-th smallest of n_draws one-step scenarios.
+
+    Columns named in ``carried`` pass through and do not change the draws.
+    """
     draw = draw or hashed_uniform(seed)
     return params.select(
         *keys,
+        *carried,
         F.date_add("anchor_period", 1).alias("forecast_date"),
         one_step_forecast_kwh(keys, n_draws, rank, draw, "day").alias("forecast_kwh"),
     )

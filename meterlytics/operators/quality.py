@@ -15,14 +15,27 @@ from meterlytics.schema import MEASURES
 
 
 def meter_coverage(lines: DataFrame) -> DataFrame:
-    """Per meter: first and last reading, readings, distinct times, days and files."""
-    r = cleaning.parsed_readings(lines)
-    return r.groupBy("meter_id").agg(
+    """Per meter: first and last reading, readings, distinct times, days and files.
+
+    The first copy of each time is marked, which makes distinct times a plain sum.  Only the
+    rows per file and day, far fewer than readings, go through the distinct counts.
+    """
+    copies = Window.partitionBy("meter_id", "ts").orderBy("source_file")
+    r = cleaning.parsed_readings(lines).select(
+        "meter_id", "source_file", "ts", (F.row_number().over(copies) == 1).cast("long").alias("first_copy")
+    )
+    days = r.groupBy("meter_id", "source_file", F.col("ts").cast("date").alias("date")).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_readings"),
-        F.countDistinct("ts").alias("n_distinct_ts"),
-        F.countDistinct(F.col("ts").cast("date")).alias("n_days"),
+        F.sum("first_copy").alias("n_distinct_ts"),
+    )
+    return days.groupBy("meter_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_distinct_ts").alias("n_distinct_ts"),
+        F.countDistinct("date").alias("n_days"),
         F.countDistinct("source_file").alias("n_files"),
     )
 
@@ -57,16 +70,16 @@ def daily_outages(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_readings(lines: DataFrame) -> DataFrame:
-    """Readings that occur more than once per (meter_id, ts), with versions and files."""
-    r = cleaning.parsed_readings(lines)
-    return (
-        r.groupBy("meter_id", "ts")
-        .agg(
-            F.count(F.lit(1)).alias("n_copies"),
-            F.countDistinct(*MEASURES).alias("n_versions"),
-            F.countDistinct("source_file").alias("n_files"),
-        )
-        .filter(F.col("n_copies") >= 2)
+    """Readings that occur more than once per (meter_id, ts), with versions and files.
+
+    Single readings, nearly all of them, are dropped before the distinct counts.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy("meter_id", "ts"))
+    repeated = cleaning.parsed_readings(lines).withColumn("n_copies", copies).filter(F.col("n_copies") >= 2)
+    return repeated.groupBy("meter_id", "ts").agg(
+        F.max("n_copies").alias("n_copies"),
+        F.countDistinct(*MEASURES).alias("n_versions"),
+        F.countDistinct("source_file").alias("n_files"),
     )
 
 

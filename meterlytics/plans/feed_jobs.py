@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlytics.operators import feed as feed_ops
@@ -64,18 +64,18 @@ def fleet_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_day_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day forecast for every meter of either channel."""
+    """Next-day forecast for every meter of either channel.
+
+    A meter's channel goes through the fit as a key, so the readings are read once.
+    """
     readings = all_readings(spark, data_dir)
     daily = readings.groupBy("meter_id", F.col("ts").cast("date").alias("period")).agg(
         rollups.energy_wh(F.sum("active_kw")).alias("energy_wh"), F.min("channel").alias("channel")
     )
-    params = series.series_params(series.period_changes(daily.drop("channel")))
-    channels = daily.groupBy("meter_id").agg(F.min("channel").alias("channel"))
-    return (
-        forecast.forecast_next_day(params)
-        .join(channels, "meter_id")
-        .select("meter_id", "channel", "forecast_date", "forecast_kwh")
-    )
+    daily = daily.withColumn("channel", F.min("channel").over(Window.partitionBy("meter_id")))
+    keys = ["meter_id", "channel"]
+    params = series.series_params(series.period_changes(daily, keys), keys)
+    return forecast.forecast_next_day(params, carried=["channel"])
 
 
 def unregistered_meters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,10 +120,8 @@ def fleet_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fleet", F.lit("fleet"))
     )
     params = series.series_params(series.period_changes(fleet, ["fleet"]), ["fleet"])
-    next_day = forecast.forecast_next_day(params, keys=["fleet"])
-    return params.join(next_day, "fleet").select(
-        "n_periods", "drift", "volatility", "anchor_period", "anchor_wh", "forecast_date", "forecast_kwh"
-    )
+    fitted = ["n_periods", "drift", "volatility", "anchor_period", "anchor_wh"]
+    return forecast.forecast_next_day(params, keys=["fleet"], carried=fitted).drop("fleet")
 
 
 def fleet_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

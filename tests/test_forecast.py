@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlytics.functions.draws import constant_draw
 from meterlytics.operators import forecast, rollups, series
-from meterlytics.plans import forecast_jobs
+from meterlytics.plans import feed_jobs, forecast_jobs, rollup_jobs
 from tests.builders import readings_frame
 
 CASE_D_KW = [60.0, 120.0, 60.0, 90.0]
@@ -178,3 +178,44 @@ def test_forecasts_repeat_and_ignore_other_meters(spark):
     assert alone == together
     assert forecast.forecast_next_day(a).collect() == alone
     assert forecast.forecast_next_day(a, seed=43).collect() != alone
+
+
+def _fit(values):
+    """Drift and volatility of a series by their definition."""
+    changes = [(a - b) / a for a, b in zip(values, values[1:])]
+    drift = sum(changes) / len(values)
+    return drift, math.sqrt(sum((c - drift) ** 2 for c in changes) / len(changes))
+
+
+def test_fleet_forecast_fits_the_daily_total_of_all_meters(spark, data_dirs):
+    days = {}
+    for r in rollup_jobs.daily_series(spark, data_dirs["sf0.001"]).collect():
+        days.setdefault(r.period, []).append(r.energy_wh)
+    totals = [math.fsum(days[d]) for d in sorted(days)]
+    (row,) = forecast_jobs.fleet_next_day(spark, data_dirs["sf0.001"]).collect()
+    drift, volatility = _fit(totals)
+    assert (row.n_periods, row.anchor_period) == (len(totals), max(days))
+    assert (row.drift, row.volatility) == (pytest.approx(drift), pytest.approx(volatility))
+    low, high = (totals[-1] * (1 + drift + volatility * u) / 1000 for u in (0, 0.05))
+    assert low <= row.forecast_kwh <= high
+
+
+def test_all_channel_forecasts_fit_each_meter_and_read_each_table_once(spark, data_dirs):
+    got = feed_jobs.forecast_next_day_all_channels(spark, data_dirs["sf0.001"])
+    assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+    daily = {}
+    readings = feed_jobs.all_readings(spark, data_dirs["sf0.001"])
+    totals = readings.groupBy("meter_id", "channel", F.to_date("ts").alias("d")).agg(F.sum("active_kw").alias("kw"))
+    for r in totals.collect():
+        daily.setdefault((r.meter_id, r.channel), {})[r.d] = r.kw * 1000 / 60
+    rows = {(r.meter_id, r.channel): r for r in got.collect()}
+    assert rows.keys() == daily.keys()
+    for key, days in daily.items():
+        values = [days[d] for d in sorted(days)]
+        assert rows[key].forecast_date == max(days) + dt.timedelta(days=1)
+        if len(values) < 2 or 0 in values[:-1]:
+            assert rows[key].forecast_kwh is None
+            continue
+        drift, volatility = _fit(values)
+        low, high = (values[-1] * (1 + drift + volatility * u) / 1000 for u in (0, 0.05))
+        assert low - 1e-9 <= rows[key].forecast_kwh <= high + 1e-9
