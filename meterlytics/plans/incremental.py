@@ -7,12 +7,18 @@ of the greatest batch that wrote it; a row whose ``_deleted`` flag is set remove
 A batch is computed only from batches before it, so re-running it writes the same rows.
 On disk the rows are partitioned by the month of the date column, which keeps partition
 folders few while still letting a batch read only the months it touches.
+
+``compact`` writes the current table as a snapshot, which later reads take in place of all
+batches up to it.  The old files stay, so that a running reader or a repeated batch still
+finds them; remove them by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +47,7 @@ class KeyedStore:
         self.date_col = date_col
         self.data_path = os.path.join(root, "data")
         self.log_path = os.path.join(root, "_commits")
+        self.snapshot_path = os.path.join(root, "snapshots")
         self._committed: set[int] | None = None
         extra = [("_deleted", T.BooleanType()), ("batch", T.IntegerType()), ("_month", T.StringType())]
         self.stored_schema = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in extra]])
@@ -68,15 +75,35 @@ class KeyedStore:
     def _month(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_month", F.date_format(F.col(self.date_col), "yyyy-MM"))
 
+    def _snapshot(self, before: int | None) -> tuple[int, str] | None:
+        """The last batch in the newest finished snapshot of batches before ``before``, and its folder."""
+        fs, hpath = fs_path(self.spark, self.snapshot_path)
+        found = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        for last, name in sorted(((int(n.split("-")[1]), n) for n in found if n.startswith("through-")), reverse=True):
+            folder = os.path.join(self.snapshot_path, name)
+            if (before is None or last < before) and path_exists(self.spark, os.path.join(folder, "_SUCCESS")):
+                return last, folder
+        return None
+
     def _versions(self, before: int | None) -> DataFrame | None:
-        if not path_exists(self.spark, self.data_path):
-            return None
-        data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
-        done = self.committed()
-        allowed = sorted(b for b in done if before is None or b < before)
-        if not allowed:
-            return None
-        return data.filter(F.col("batch").isin(allowed))
+        last, folder = self._snapshot(before) or (-1, None)
+        allowed = sorted(b for b in self.committed() if b > last and (before is None or b < before))
+        parts = []
+        if folder:
+            parts.append(self.spark.read.schema(self.stored_schema).parquet(folder))
+        if allowed:
+            data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
+            parts.append(data.filter(F.col("batch").isin(allowed)))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def compact(self) -> None:
+        """Write the current rows as one snapshot, so that reads no longer go through every batch."""
+        if not self.committed():
+            return
+        last = max(self.committed())
+        rows = self.current().withColumns({"_deleted": F.lit(False), "batch": F.lit(last)})
+        folder = os.path.join(self.snapshot_path, f"through-{last}-{uuid.uuid4().hex}")
+        self._month(rows).write.partitionBy("_month").parquet(folder)
 
     def _in_months(self, versions: DataFrame, rows: DataFrame) -> DataFrame:
         months = self._month(rows.select(self.date_col)).select("_month").distinct().collect()

@@ -175,3 +175,28 @@ def test_ingest_stream_counts_every_file_once_across_restart(spark):
     bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [(b.meter_id, b.line_no, b.reason) for b in bad] == [("B", 1, "date")]
     assert len(first) == 2
+
+
+def test_compaction_changes_no_result_and_spares_the_old_batches(spark):
+    schema = "id string, date date, value long"
+    day = dt.date(2024, 1, 31)
+
+    def rows(**values):
+        return spark.createDataFrame([(k, day + dt.timedelta(days=len(k)), v) for k, v in values.items()], schema)
+
+    root = _work()
+    store = KeyedStore(spark, root, ["id", "date"], rows(a=1).schema)
+    store.compact()
+    store.write(0, rows(a=1, b=1, cc=1))
+    store.write(1, rows(a=2), deleted=rows(b=1))
+    before = sorted(_rows(store.current()))
+    store.compact()
+    assert sorted(_rows(store.current())) == before
+    assert not any("/data/" in f for f in store.current().inputFiles())
+    assert sorted(r.value for r in store.current(before=1).collect()) == [1, 1, 1]
+    store.write(2, rows(b=5, cc=7))
+    later = KeyedStore(spark, root, ["id", "date"], store.schema)
+    assert {r.id: r.value for r in later.current().collect()} == {"a": 2, "b": 5, "cc": 7}
+    assert [r.value for r in later.current(touched=rows(a=0)).collect()] == [2]
+    later.compact()
+    assert {r.id: r.value for r in later.current().collect()} == {"a": 2, "b": 5, "cc": 7}
