@@ -1,4 +1,4 @@
-"""Near-duplicate groups by an LSH forest.
+"""Near-duplicate groups by an LSH forest and an exact search for what it leaves.
 
 A text is the set of its five-word runs, and its MinHash signature is cut into the keys of
 several trees.  Sorted by a tree's key, the texts with the longest common prefix stand side by
@@ -6,6 +6,10 @@ side: where few texts agree one hash is enough to make them neighbours, and wher
 the order goes as deep as it must.  Neighbours with similar signatures are candidates; a link
 holds if the full sets confirm it.  Candidates that confirmed links already connect need no
 look, so a large group of near copies costs about one comparison for each of its texts.
+
+Where many texts lie just below the threshold, a similar pair can stand far apart in every tree.
+So texts of different groups are then joined on their rarest runs: with all runs in one order,
+two similar sets share one early in both.
 """
 
 from __future__ import annotations
@@ -39,6 +43,14 @@ REACH = 8
 #: deviations below the agreement of texts that are similar enough.
 LEAST_AGREEMENT = 0.52
 
+#: One text in so many tells which runs are common, and so many common runs are known at most.
+#: They only decide the order of the runs: any order finds the same pairs, this one with few candidates.
+SAMPLED = 16
+COMMON_RUNS = 500_000
+
+#: Texts with the same run that one task compares with the others.
+BLOCK = 2000
+
 #: Words whose hashes a task remembers.
 REMEMBERED = 500_000
 
@@ -152,6 +164,92 @@ def candidates(sets: DataFrame) -> DataFrame:
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("turn").alias("turn"))
 
 
+def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that several sampled texts share, sorted, and how many of these hold each."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            yield pd.DataFrame({"run": np.concatenate([np.zeros(0, np.uint64), *(shingles(t, hashes) for t in batch["text"])]).view(np.int64)})
+
+    sample = texts.filter(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0).select("text")
+    counts = stored(sample.mapInPandas(listed, "run long").groupBy("run").count().filter("count >= 3"), "common-runs")
+    sizes = dict(counts.groupBy(F.floor(F.log2("count")).alias("size")).count().collect())
+    least = next(size for size in range(65) if sum(n for s, n in sizes.items() if s >= size) <= COMMON_RUNS)
+    found = counts.filter(F.col("count") >= 2.0**least).toArrow()
+    runs, number = found["run"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(runs)
+    return runs[order], number[order]
+
+
+def rarest_runs(texts: DataFrame) -> DataFrame:
+    """Rows (run, doc, root, n, rest) for the runs of each text that a similar text's first common run can be.
+
+    ``n`` counts the text's runs and ``rest`` those from this one on, in an order from rare to common.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(common_runs(texts))
+    kind = texts.schema["doc"].dataType.simpleString()
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, (common, number) = WordHashes(), shared.value
+        for batch in batches:
+            early, sizes, rests = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int64)]
+            for text in batch["text"]:
+                runs = shingles(text, hashes)
+                if len(common):
+                    at = np.searchsorted(common, runs).clip(max=len(common) - 1)
+                    runs = runs[np.argsort(np.where(common[at] == runs, number[at], 0), kind="stable")]
+                rest = np.arange(len(runs), 0, -1)
+                rest = rest[100 * rest >= LEAST_PERCENT * len(runs)]
+                early.append(runs[: len(rest)])
+                rests.append(rest)
+                sizes.append(len(runs))
+            times = [len(rest) for rest in rests[1:]]
+            rows = {"run": np.concatenate(early).view(np.int64)}
+            rows |= {name: batch[name].repeat(times).to_numpy() for name in ("doc", "root")}
+            yield pd.DataFrame(rows | {"n": np.repeat(np.array(sizes, np.int64), times), "rest": np.concatenate(rests)})
+
+    return texts.select("doc", "root", "text").mapInPandas(listed, f"run long, doc {kind}, root {kind}, n long, rest long")
+
+
+def open_candidates(texts: DataFrame, briefs: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts with different roots that can be similar enough.
+
+    ``texts`` has doc, root and text, ``briefs`` has doc and brief.  A pair's first common run
+    leaves both texts enough runs for the overlap they need; in the smaller text it comes so
+    early that a passage which many dissimilar texts share makes no candidates.
+    """
+    rare = stored(rarest_runs(texts), "rare-runs")
+    starts = F.col("rest") * (100 + LEAST_PERCENT) >= 2 * LEAST_PERCENT * F.col("n")
+    spread = rare.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(starts).alias("starts"))
+    shared = stored(spread.filter("starts and least <> most").select("run"), "shared-runs")
+    rows = stored(rare.join(small(shared), "run"), "shared-rare-runs")
+
+    # Texts of a run's largest group are compared with the others only, block by block.
+    largest = rows.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", "count").alias("largest"), F.sum("count").alias("texts"))
+    rows = rows.join(small(stored(largest, "largest-roots")), "run").withColumn("in_largest", F.col("root") == F.col("largest"))
+    blocks = F.ceil(F.col("texts") / BLOCK)
+    own = F.array(F.pmod(F.xxhash64("doc"), blocks))
+    rows = rows.withColumn("block", F.explode(F.when(F.col("in_largest"), own).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))))
+    rows = stored(rows.select("run", "block", "doc", "root", "n", "rest", "in_largest"), "run-blocks")
+    x, y = rows.filter(starts).alias("x"), rows.alias("y")
+    fits = F.expr(
+        f"""x.run = y.run and x.block = y.block and x.root <> y.root and (x.n < y.n or x.n = y.n and x.doc < y.doc)
+        and (x.block = 0 or x.in_largest or y.in_largest)
+        and least(x.rest, y.rest) * {100 + LEAST_PERCENT} >= {LEAST_PERCENT} * (x.n + y.n)"""
+    )
+    pairs = stored(x.join(y, fits).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), "open-candidates")
+    for side in ("a", "b"):
+        pairs = pairs.join(briefs.select(F.col("doc").alias(side), F.col("brief").alias(f"brief_{side}")), side)
+
+    @F.pandas_udf("boolean")
+    def agree(ours: pd.Series, theirs: pd.Series) -> pd.Series:
+        left, right = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) if len(side) else np.zeros((0, HASHES)) for side in (ours, theirs))
+        return pd.Series((left == right).mean(axis=1) >= LEAST_AGREEMENT)
+
+    return pairs.filter(agree("brief_a", "brief_b")).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough; ``texts`` has doc and text."""
     kind = pairs.schema["a"].dataType.simpleString()
@@ -207,6 +305,17 @@ def connected(links: DataFrame) -> DataFrame:
             return stored(roots, "roots")
 
 
+def merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups (doc, root) after the pairs (a, b) between different roots are confirmed and linked."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}")), side)
+    pairs = stored(pairs.filter("root_a != root_b"), "open-pairs")
+    links = confirmed(pairs.select("a", "b"), texts).join(pairs, ["a", "b"])
+    roots = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = groups.join(roots.select(F.col("node").alias("root"), F.col("root").alias("_to")), "root", "left")
+    return stored(moved.select("doc", F.coalesce("_to", "root").alias("root")), "groups")
+
+
 def grouped(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, n_shingles, component_id): texts that links connect share the least key among them.
 
@@ -218,20 +327,16 @@ def grouped(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     least = usable.groupBy("same").agg(F.min(F.struct("doc", "keys", "brief")).alias("first"))
     distinct = stored(least.select("same", "first.*"), "distinct-sets")
     pairs = stored(candidates(distinct), "candidates")
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(small(involved), "doc", "left_semi")
-    texts = stored(texts, "involved-texts")
+    near = stored(texts.join(small(involved), "doc", "left_semi"), "involved-texts")
 
-    groups = involved.withColumn("root", F.col("doc"))
+    groups = distinct.select("doc", F.col("doc").alias("root")).distinct()
     for turn in range(3):
-        open_pairs = pairs.filter(F.col("turn") == turn)
-        for side in ("a", "b"):
-            open_pairs = open_pairs.join(groups.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}")), side)
-        open_pairs = stored(open_pairs.filter("root_a != root_b"), "open-pairs")
-        links = confirmed(open_pairs.select("a", "b"), texts).join(open_pairs, ["a", "b"])
-        roots = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        moved = groups.join(roots.select(F.col("node").alias("root"), F.col("root").alias("_to")), "root", "left")
-        groups = stored(moved.select("doc", F.coalesce("_to", "root").alias("root")), "groups")
+        groups = merged(groups, pairs.filter(F.col("turn") == turn), near)
+    rest = stored(open_candidates(texts.join(small(groups), "doc"), distinct.select("doc", "brief")), "far-candidates")
+    involved = stored(rest.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
+    groups = merged(groups, rest, texts.join(small(involved), "doc", "left_semi"))
 
     names = groups.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = groups.join(names, "root").select("doc", "component_id")

@@ -175,6 +175,18 @@ def test_near_duplicate_groups_equal_a_search_of_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_similar_pairs_are_found_among_many_texts_just_below_the_threshold(spark):
+    # Made-up texts: one long passage that all share, and an ending that only two texts share in part.
+    passage, texts = _prose(1, 164), []
+    for pair in range(1500):
+        shared = " ".join(f"s{pair}x{i}" for i in range(10))
+        texts += [" ".join([passage, shared, *(f"{side}{pair}x{i}" for i in range(26))]) for side in "ab"]
+    sets = [_runs(t) for t in texts]
+    assert 100 * len(sets[0] & sets[1]) >= 75 * len(sets[0] | sets[1]) and 100 * len(sets[0] & sets[2]) < 75 * len(sets[0] | sets[2])
+    got = near_duplicates.grouped(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_votes_find_held_out_junk(spark):
     texts = [_prose(i, 60) if i % 3 else " ".join(w.upper() + "!!" for w in _prose(i, 60).split()) for i in range(300)] + ODD_TEXTS
     docs = _docs(spark, texts)
