@@ -1,8 +1,9 @@
 """Main-text extraction by paths that a host's pages agree on.
 
-Each page names the container that holds most of its text and generalises it to a path of tags
-and classes.  Spark counts the paths of every host, and the winner tells where all pages of
-that host keep their article.  A page without the host's path uses its own container.
+Each page names the container of its whole article and generalises it to a path of tags and
+classes.  Spark counts the paths of every host, and the winner tells where the pages of that
+host keep their article.  A page whose article is not all below the host's path uses its own
+container.
 """
 
 from __future__ import annotations
@@ -44,9 +45,15 @@ NOISE_WORDS = frozenset(
     popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
-#: Share of a page's text that its main container holds at least.
+#: Elements that mark a page's article.
+LANDMARKS = frozenset(("article", "main"))
+
+#: Share of a page's text that shows where its article is.
 MAIN_SHARE = 0.6
 
+#: Share of a page's text that the container of the whole article holds at least, if no landmark does.
+WHOLE_SHARE = 0.95
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)[^>]*>?""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -141,17 +148,57 @@ def parse(source: str | None) -> Page:
     return page
 
 
-def main_path(page: Page) -> str | None:
-    """Path of the deepest element that holds most of a page's text; null without text."""
+def _above(element: Element | None) -> Iterator[Element]:
+    """An element and all that contain it, from the inside out."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def main_container(page: Page) -> Element | None:
+    """The element that holds a page's whole article; null without text.
+
+    Around the deepest element with most of the text this is the outermost landmark, or else the
+    lowest element with practically all text and every main heading.
+    """
     total = sum(len(block) for _, block in page.blocks)
-    main = [e for e in page.containers if total and e.size >= MAIN_SHARE * total and e.tag not in SELF_CLOSING and not re.fullmatch("h[1-6]", e.tag)]
-    return max(main, key=lambda e: e.depth).path if main else None
+    usable = [e for e in page.containers if total and e.size >= MAIN_SHARE * total and e.tag not in SELF_CLOSING and not re.fullmatch("h[1-6]", e.tag)]
+    if not usable:
+        return None
+    around = list(_above(max(usable, key=lambda e: e.depth)))
+    if landmarks := [e for e in around if e.tag in LANDMARKS]:
+        return landmarks[-1]
+    headings = [{id(e) for e in _above(holder)} for holder, _ in page.blocks if holder.tag == "h1"]
+    whole = (e for e in around if e.size >= WHOLE_SHARE * total and e.tag not in SELF_CLOSING and all(id(e) in above for above in headings))
+    return next((e for e in whole if e.path), None)
+
+
+def main_path(page: Page) -> str | None:
+    """Path of the element that holds a page's whole article; null if only the page itself does."""
+    main = main_container(page)
+    return main and main.path
+
+
+def _is_below(element: Element, path: str | None) -> bool:
+    return path is None or element.path == path or element.path.startswith(path + "/")
 
 
 def text_at(page: Page, path: str | None) -> str:
     """The blocks below a path, in page order; all of them if the path is null."""
-    inside = [b for e, b in page.blocks if path is None or e.path == path or e.path.startswith(path + "/")]
-    return "\n\n".join(inside)
+    return "\n\n".join(block for holder, block in page.blocks if _is_below(holder, path))
+
+
+def article_text(page: Page, host_path: str | None) -> str:
+    """The text at the host's path if that covers the page's own article, else the article."""
+    main = main_container(page)
+    own = main and main.path
+    if host_path is None:
+        return text_at(page, own)
+    article = [(holder, len(block)) for holder, block in page.blocks if _is_below(holder, own)]
+    missed = [(holder, size) for holder, size in article if not _is_below(holder, host_path)]
+    spare = 0 if main and main.tag in LANDMARKS else (1 - WHOLE_SHARE) * sum(size for _, size in article)
+    covers = sum(size for _, size in missed) <= spare and all(holder.tag != "h1" for holder, _ in missed)
+    return text_at(page, host_path if covers else own)
 
 
 def extracted(pages: DataFrame, source: str = "html", url: str = "url", into: str = "text") -> DataFrame:
@@ -172,11 +219,7 @@ def extracted(pages: DataFrame, source: str = "html", url: str = "url", into: st
     @F.pandas_udf("string")
     def taken(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for sources, paths in batches:
-            texts = []
-            for s, path in zip(sources, paths):
-                page = parse(s)
-                texts.append((path and text_at(page, path)) or text_at(page, main_path(page)))
-            yield pd.Series(texts, dtype=object)
+            yield pd.Series([article_text(parse(s), path) for s, path in zip(sources, paths)], dtype=object)
 
     placed = pages.withColumn("_host", host).join(small(winners), "_host", "left")
     return placed.withColumn(into, taken(F.col(source), F.col("_path"))).drop("_host", "_path")

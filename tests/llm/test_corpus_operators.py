@@ -154,6 +154,20 @@ def test_pages_give_their_article_and_nothing_else(spark):
     assert got == {1: main, 2: main, 3: "", 4: "", 5: "plain < text"}
 
 
+def test_articles_stay_whole_around_a_long_part_and_on_hosts_with_two_templates(spark):
+    long, short = _prose(1, 200), _prose(2, 30)
+    body = f"<h1>Title</h1><p>Lead</p><div class=body><p>{long}</p></div>"
+    sections = f"<section><p>{short}</p></section><section class=b><p>{long}</p></section>"
+    teaser = f"<div class=teaser><p>Teaser</p></div><div class=story><p>{long}</p><p>{short}</p></div>"
+    sources = [f"<body><article>{body}</article>", f"<body><div class=page>{body}</div>", f"<body><main>{sections}</main>", f"<body>{teaser}"]
+    rows = [(i, f"http://h{i}.org/a", source) for i, source in enumerate(sources)]
+    rows += [(i, "http://h3.org/b", f"<body><div class=teaser><p>{long}</p></div>") for i in range(4, 8)]
+    got = dict(html_extraction.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    whole = f"Title\n\nLead\n\n{long}"
+    assert [got[0], got[1], got[2]] == [whole, whole, f"{short}\n\n{long}"]
+    assert got[3].endswith(f"{long}\n\n{short}")
+
+
 def test_near_duplicate_groups_equal_a_search_of_all_pairs(spark):
     draw = random.Random(4)
     texts = list(ODD_TEXTS) + ["a b c", "A  b\nc", "a b"]
