@@ -1,8 +1,8 @@
 """Line-first quality rules: remove the lines that fail, then reject texts that lose too much.
 
 A line fails as marks when symbols or exclamation marks stand beside its words, as navigation
-when it is a row of short links, as boilerplate when it states cookies, scripts, rights or
-licences, as shouting when most of its letters are capitals, and as noise when it repeats its
+when it is a row of short links or one of several short lines in a row that end no sentence, as
+boilerplate when it states cookies, scripts, rights or licences, as shouting when most of its letters are capitals, and as noise when it repeats its
 own words or an earlier line.
 """
 
@@ -23,7 +23,7 @@ MOST_REPEATED_PERCENT = 30
 #: Share of a text's characters that failing lines may take before the text is rejected.
 MOST_LOST = 0.5
 
-#: Phrases of notices that say nothing about a page's subject.
+#: Phrases of notices that say nothing about a page's subject, in English, German, French and Spanish.
 BOILERPLATE = (
     "accept cookies",
     "all rights reserved",
@@ -33,8 +33,38 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "terms of use",
     "this work is licensed",
+    "alle rechte vorbehalten",
+    "cookies akzeptieren",
+    "datenschutzerklärung",
+    "javascript aktivieren",
+    "newsletter abonnieren",
+    "nutzungsbedingungen",
+    "accepter les cookies",
+    "activer javascript",
+    "conditions d['’]utilisation",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "abonnez-vous à notre newsletter",
+    "aceptar (las )?cookies",
+    "activar javascript",
+    "política de privacidad",
+    "suscríbete a nuestr[ao]",
+    "términos de uso",
+    "todos los derechos reservados",
 )
 
+#: Links of a row, and lines in a row, that make a menu.
+LEAST_LINKS = 3
+LEAST_MENU_LINES = 5
+
+#: What stands between the links of a row: a mark, a dash between spaces, a tab or several spaces.
+BETWEEN_LINKS = r"\s*[|/·•∙>»›→⟩]+\s*|\s+[-–—]\s+|\t\s*|\s{2,}"
+
+#: A link's name: up to three words that end no sentence or clause.
+_LINK = r"(?:[^\s]++[ \t\r\f\x0B]++){0,2}[^\s]*[^\s.!?…:;,。！？：；，、]"
+_SHORT = r"(?=[^\n]{1,40}(?:\n|\z))"
+_MENU = rf"(?m)^(?:{_SHORT}[ \t\r\f\x0B]*+{_LINK}[ \t\r\f\x0B]*+(?:\n|\z)){{{LEAST_MENU_LINES},}}+"
+
 
 def lines(text: Column) -> Column:
     """The lines of a text that hold a word."""
@@ -67,6 +97,18 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
+def without_menus(text: Column) -> Column:
+    """The text without runs of short lines that end no sentence; lines without a word do not end a run."""
+    return F.regexp_replace(F.array_join(lines(text), "\n"), _MENU, "")
+
+
+def is_link_row(line: Column) -> Column:
+    """Whether a line is a row of short links between any usual separators."""
+    trimmed = F.btrim(line, F.lit(WHITE_SPACE))
+    links = F.filter(F.split(trimmed, BETWEEN_LINKS), lambda link: link != "")
+    return ~F.right(trimmed, F.lit(1)).isin(".", ",", "!", "?") & bound(links, lambda found: (F.size(found) >= LEAST_LINKS) & F.forall(found, lambda link: link.rlike(rf"^{_SHORT}{_LINK}$") & link.rlike(r"\p{L}")))
+
+
 def line_fails(line: Column) -> Column:
     """Whether one line fails a rule on marks, navigation, boilerplate, shouting or noise."""
 
@@ -79,6 +121,7 @@ def line_fails(line: Column) -> Column:
             | ((capitals >= 10) & (capitals > 0.6 * letters))
             | ((n >= 8) & (F.size(F.array_distinct(tokens)) < 0.5 * n))
             | F.lower(line).rlike("|".join(BOILERPLATE))
+            | is_link_row(line)
         )
 
     return bound(words(line), judge)
@@ -86,7 +129,7 @@ def line_fails(line: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """The text without its failing lines and without lines that repeat an earlier one."""
-    return F.array_join(F.filter(F.array_distinct(lines(text)), lambda line: ~line_fails(line)), "\n")
+    return F.array_join(F.filter(F.array_distinct(lines(without_menus(text))), lambda line: ~line_fails(line)), "\n")
 
 
 def judgement(text: Column) -> Column:

@@ -231,6 +231,20 @@ def test_rule_counts_equal_brute_force_and_bad_lines_are_removed(spark):
     assert next(r for r in rows if r.doc_id == first + 1).clean_text == clean
 
 
+def test_menus_and_notices_are_removed_and_prose_stays(spark):
+    prose = _prose(1, 30) + ".\nA short line.\nHeading\n" + _prose(2, 30) + ", and/or so - " + _prose(3, 9) + "."
+    names = ["Home", "Latest news", "Shop", "Über uns", "Help", "Log in"]
+    rows = [mark.join(names) for mark in (" | ", " · ", " / ", "/", " → ", " > ", " - ", "   ", "\t")]
+    notices = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.", "All rights reserved."]
+    removed = ["\n".join(names), "\n\n".join(names), "\r\n".join(names), *rows, *notices]
+    menu = "\n".join(f"Link {i}" for i in range(20_000))
+    texts = [f"{prose}\n{part}" for part in removed] + [f"{part}\n{prose}" for part in removed] + [menu, prose]
+    found = _docs(spark, texts).select("doc_id", quality_rules.judgement(F.col("text")).alias("j")).select("doc_id", "j.*").collect()
+    got = {r.doc_id: (r.clean_text, r.kept) for r in found}
+    assert got.pop(len(texts) - 2) == ("", False)
+    assert set(got.values()) == {(prose, True)}
+
+
 def test_operators_take_empty_tables(spark, ranks):
     docs = _docs(spark, []).withColumn("is_training", F.lit(True))
     items = spark.createDataFrame([], "item_id long, text string")
