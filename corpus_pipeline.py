@@ -27,9 +27,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of least id of each near-duplicate group."""
-    groups = near_duplicates.grouped(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(small(stored(groups, "duplicates")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one of least id, and one row of it.
+
+    Rows are told apart by a number of their own, as ids can repeat or be null; null ids come last.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = stored(near_duplicates.grouped(rows, key="_row").select("_row", "component_id"), "row-groups")
+    shared = stored(groups.filter("_row <> component_id").select("component_id").distinct(), "shared-groups")
+    members = stored(groups.join(small(shared), "component_id").join(rows.select("_row", "doc_id"), "_row"), "group-members")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = stored(members.groupBy("component_id").agg(F.min(order)["_row"].alias("first")), "first-members")
+    copies = members.join(small(first), "component_id").filter("_row <> first").select("_row")
+    return rows.join(small(stored(copies, "duplicates")), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterlytics.llm import byte_bpe, decontamination, html_extraction, near_duplicates, neural_lm
 from meterlytics.llm import quality_rules, quality_votes, shard_tree, token_files, url_filter
 
@@ -189,6 +190,14 @@ def test_near_duplicate_groups_equal_a_search_of_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    same, other, third, alone = (_prose(i, 40) for i in range(4))
+    rows = [(7, same), (7, same), (None, other), (None, other), (1, third), (2, third), (2, alone), (None, same), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, same), (None, other), (1, third), (2, alone), (9, None)])
+
+
 def test_similar_pairs_are_found_among_many_texts_just_below_the_threshold(spark):
     # Made-up texts: one long passage that all share, and an ending that only two texts share in part.
     passage, texts = _prose(1, 164), []
