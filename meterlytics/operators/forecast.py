@@ -2,10 +2,9 @@
 
 Inputs are ``params`` frames (one row per series with n_periods, drift, volatility,
 anchor_period, anchor_wh).  One-step forecasts draw their scenarios as an array inside
-the row, so they need no shuffle.  The 52-week horizon fans each meter out to
-weeks x paths rows: weeks are exploded first and hash-partitioned with an explicit
-partition count, then paths are exploded inside each task, so the fan-out is spread
-evenly and the per-week aggregate reuses that partitioning with no second shuffle.
+the row, so they need no shuffle.  The 52-week horizon compounds thousands of paths for
+each series; they stay arrays of one series at a time in an Arrow batch, and only the
+reported values become rows.  Series are dealt out evenly before, as each takes as long.
 
 Scenarios keep the project's arithmetic: uniform shocks on [0, 1), the 11th smallest
 scenario reported, drift/volatility updated per step as if a zero change were added.
@@ -14,13 +13,14 @@ Draws are hashed from their identity (see :mod:`meterlytics.functions.draws`).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlytics.functions.draws import DrawFn, hashed_uniform
+from meterlytics.functions.draws import DrawFn, PathDrawFn, hashed_paths, hashed_uniform
 from meterlytics.schema import (
     DEFAULT_SEED,
     HORIZON_PATHS,
@@ -135,6 +135,20 @@ def forecast_calendar(
     )
 
 
+def reported_paths(start: float, drifts: np.ndarray, volatilities: np.ndarray, draws: np.ndarray, rank: int) -> np.ndarray:
+    """The rank-th smallest path value of each week (row) and day (column) of one series.
+
+    ``draws`` has a row of steps for every week and path.  Steps 2 to 8 give days 0 to 6, each
+    with one extra value of 0.0.
+    """
+    step = np.arange(1, len(drifts) + 1)
+    paths = start * np.cumprod(1.0 + drifts * step + volatilities * np.sqrt(step) * draws, axis=2)
+    weeks, n_paths, steps = paths.shape
+    values = np.zeros((weeks, steps - 1, n_paths + 1))
+    values[:, :, :n_paths] = paths[:, :, 1:].transpose(0, 2, 1)
+    return np.partition(values, rank - 1, axis=2)[:, :, rank - 1]
+
+
 def forecast_horizon(
     params: DataFrame,
     keys: Sequence[str] = ("meter_id",),
@@ -143,7 +157,7 @@ def forecast_horizon(
     n_paths: int = HORIZON_PATHS,
     rank: int = REPORTED_RANK,
     seed: int = DEFAULT_SEED,
-    draw: DrawFn | None = None,
+    draw: PathDrawFn | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """kWh for each of the weeks x 7 days after each series' anchor.
@@ -151,68 +165,35 @@ def forecast_horizon(
     ``params`` must carry ``start_col``, the path start (the reported next-day value).
     Per week, n_paths paths compound P[t] = P[t-1] * (1 + m[t] * t + s[t] * U * sqrt(t))
     for t = 1..8; day d reports the rank-th smallest of the P[d + 2] values and one
-    extra 0.0 (path number n_paths).  Every week restarts from the same start.
+    extra 0.0.  Every week restarts from the same start.
     """
-    draw = draw or hashed_uniform(seed)
-    steps = DAYS_PER_WEEK + 1
-    spark = params.sparkSession
+    draw = draw or hashed_paths(seed)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    step_cols = []
-    for t, (m, s) in enumerate(step_columns(steps), start=1):
-        step_cols += [m.alias(f"_m{t}"), s.alias(f"_s{t}")]
-    # The series identity is hashed once per series; each draw then hashes only integers.
-    base = params.select(
+        partitions = int(params.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drifts, volatilities = zip(*step_columns(DAYS_PER_WEEK + 1))
+    series = params.select(
         *keys,
         "anchor_period",
-        "drift",
-        F.col(start_col).alias("_p0"),
         F.xxhash64(F.lit("horizon"), *[F.col(k) for k in keys]).alias("_series"),
-        *step_cols,
-    )
-    per_week = base.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week")
-    ).repartition(partitions, *keys, "week")
-    paths = per_week.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_paths))).alias("path"))
-
-    ident = [F.col("_series")]
-    factors = [
-        (
-            F.lit(1.0)
-            + F.col(f"_m{t}") * F.lit(float(t))
-            + F.col(f"_s{t}") * draw(*ident, F.col("week"), F.col("path"), F.lit(t)) * F.lit(math.sqrt(t))
-        ).alias(f"_f{t}")
-        for t in range(1, steps + 1)
-    ]
-    with_factors = paths.select(*keys, "anchor_period", "drift", "week", "path", "_p0", *factors)
-    spare = F.col("path") == F.lit(n_paths)
-    values = []
-    running = F.col("_p0")
-    for t in range(1, steps + 1):
-        running = running * F.col(f"_f{t}")
-        if t >= 2:
-            values.append(F.when(spare, F.lit(0.0)).otherwise(running).alias(f"_v{t - 2}"))
-    stepped = with_factors.select(*keys, "anchor_period", "drift", "week", *values)
-
-    # anchor_period and drift depend on the keys alone, so grouping by them as well keeps
-    # the (keys, week) partitioning valid and needs no further shuffle.
-    picked = stepped.groupBy(*keys, "anchor_period", "drift", "week").agg(
-        *[
-            F.get(F.array_sort(F.collect_list(f"_v{d}")), F.lit(rank - 1)).alias(f"_d{d}")
-            for d in range(DAYS_PER_WEEK)
-        ]
-    )
-    days = F.array(
-        *[F.struct(F.lit(d).alias("day"), F.col(f"_d{d}").alias("forecast_kwh")) for d in range(DAYS_PER_WEEK)]
-    )
-    out = picked.select(*keys, "anchor_period", "drift", F.col("week").cast("int").alias("week"), F.inline(days))
-    return (
-        out.select(
-            *keys,
-            "week",
-            F.col("day").cast("int").alias("day"),
-            F.date_add("anchor_period", F.col("week") * DAYS_PER_WEEK + F.col("day") + 1).alias("forecast_date"),
-            F.when(F.col("drift").isNotNull(), F.col("forecast_kwh")).alias("forecast_kwh"),
-        )
+        F.when(F.col("drift").isNotNull(), F.col(start_col)).alias("_start"),
+        F.array(*drifts).alias("_drifts"),
+        F.array(*volatilities).alias("_volatilities"),
+    ).repartition(partitions, *keys)
+
+    @F.pandas_udf("array<double>")
+    def simulated(names: pd.Series, starts: pd.Series, drifts: pd.Series, volatilities: pd.Series) -> pd.Series:
+        found = []
+        for name, start, m, s in zip(names, starts, drifts, volatilities):
+            known = pd.notna(start)
+            found.append(reported_paths(start, m, s, draw(name, (weeks, n_paths, len(m))), rank).ravel() if known else None)
+        return pd.Series(found, dtype=object)
+
+    day_number = F.sequence(F.lit(0), F.lit(weeks * DAYS_PER_WEEK - 1))
+    values = series.select(*keys, "anchor_period", simulated("_series", "_start", "_drifts", "_volatilities").alias("_values"))
+    return values.select("*", F.explode(day_number).alias("_day")).select(
+        *keys,
+        F.floor(F.col("_day") / DAYS_PER_WEEK).cast("int").alias("week"),
+        (F.col("_day") % DAYS_PER_WEEK).cast("int").alias("day"),
+        F.date_add("anchor_period", F.col("_day") + 1).alias("forecast_date"),
+        F.get("_values", F.col("_day")).alias("forecast_kwh"),
     )

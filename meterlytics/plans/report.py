@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlytics.operators import cleaning, forecast, revenue, rollups, series
 from meterlytics.plans import forecast_jobs, ingest_jobs
+from meterlytics.schema import HORIZON_WEEKS
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables, text_results
 
@@ -96,22 +97,26 @@ def run_energy_report(spark: SparkSession, lines: DataFrame, out_dir: str, on_er
     text_results.write_metrics(metric_frames(results), out_dir)
     text_results.write_horizon(results["horizon"], os.path.join(out_dir, "horizon"))
 
-    back = text_results.read_metrics(spark, out_dir, METRICS)
-    wide = back.groupBy("meter_id").pivot("metric", METRICS).agg(F.first("value"))
-    horizon_days = text_results.read_horizon(spark, os.path.join(out_dir, "horizon")).groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("horizon_days")
-    )
-    meters = results["loss"].select("meter_id")
+    return summary(results)
+
+
+def summary(results: dict[str, DataFrame]) -> DataFrame:
+    """One row per meter with its results, from the fitted series alone; the written texts are not read again.
+
+    Forecasts repeat for the same fit, so these are the values written.
+    """
+    peak = results["peak"].groupBy("meter_id").pivot("day_type", ["weekday", "weekend"]).agg(F.first("forecast_kwh"))
     return (
-        meters.join(wide, "meter_id", "left")
-        .join(horizon_days, "meter_id", "left")
+        results["loss"]
+        .join(peak, "meter_id", "left")
+        .join(results["next_day"], "meter_id", "left")
         .select(
             "meter_id",
-            F.col("outage_loss").alias("loss_per_day"),
-            F.col("peak_weekday").alias("peak_weekday_kwh"),
-            F.col("peak_weekend").alias("peak_weekend_kwh"),
-            F.col("next_day").alias("next_day_kwh"),
-            F.coalesce(F.col("horizon_days"), F.lit(0)).cast("long").alias("horizon_days"),
+            "loss_per_day",
+            F.col("weekday").alias("peak_weekday_kwh"),
+            F.col("weekend").alias("peak_weekend_kwh"),
+            F.col("forecast_kwh").alias("next_day_kwh"),
+            F.when(F.col("forecast_date").isNull(), 0).otherwise(HORIZON_WEEKS * forecast.DAYS_PER_WEEK).cast("long").alias("horizon_days"),
         )
     )
 

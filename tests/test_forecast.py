@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from meterlytics.functions.draws import constant_draw
+from meterlytics.functions.draws import constant_draw, constant_paths, hashed_paths
 from meterlytics.operators import forecast, rollups, series
 from meterlytics.plans import feed_jobs, forecast_jobs, rollup_jobs
 from tests.builders import readings_frame
@@ -51,7 +51,7 @@ def test_case_d_next_day_and_horizon(spark):
     assert [s.step_drift for s in steps[:3]] == pytest.approx([-0.2, -0.166667, -0.142857], abs=1e-6)
     assert [s.step_volatility for s in steps[:3]] == pytest.approx([0.569795, 0.524581, 0.488660], abs=1e-6)
     start = forecast.one_step_forecast_kwh(["meter_id"], 999, 11, half, "day")
-    horizon = forecast.forecast_horizon(params.withColumn("start_kwh", start), draw=half).collect()
+    horizon = forecast.forecast_horizon(params.withColumn("start_kwh", start), draw=constant_paths(0.5)).collect()
     assert len(horizon) == 364
     by_day = {}
     for r in horizon:
@@ -170,6 +170,35 @@ def test_horizon_bounds_and_start(spark, data_dirs):
         assert lo * (1 - 1e-6) - 1e-12 <= r.forecast_kwh <= hi * (1 + 1e-6) + 1e-12
 
 
+def test_horizon_equals_paths_followed_one_by_one(spark):
+    params = _daily_params(spark, CASE_D_KW).withColumn("start_kwh", F.lit(2.0))
+    steps = {s.step: (s.step_drift, s.step_volatility) for s in forecast.step_parameters(params).collect()}
+    number = params.select(F.xxhash64(F.lit("horizon"), "meter_id")).first()[0]
+    draws = hashed_paths(5)(number, (3, 40, 8))
+    expected = {}
+    for week in range(3):
+        values = {day: [0.0] for day in range(7)}
+        for path in range(40):
+            kwh = 2.0
+            for t in range(1, 9):
+                m, s = steps[t]
+                kwh *= 1 + m * t + s * draws[week, path, t - 1] * math.sqrt(t)
+                if t > 1:
+                    values[t - 2].append(kwh)
+        expected |= {(week, day): sorted(v)[3] for day, v in values.items()}
+    got = forecast.forecast_horizon(params, weeks=3, n_paths=40, rank=4, seed=5).collect()
+    assert {(r.week, r.day): r.forecast_kwh for r in got} == pytest.approx(expected)
+
+
+def test_path_draws_are_even_and_differ_between_series_and_seeds():
+    draws = hashed_paths(1)(7, (100, 1000))
+    assert draws.min() >= 0 and draws.max() < 1 and len(set(draws.ravel())) == draws.size
+    shares = [((draws >= k / 10) & (draws < (k + 1) / 10)).mean() for k in range(10)]
+    assert shares == pytest.approx([0.1] * 10, abs=0.01)
+    for other in (hashed_paths(2)(7, (100, 1000)), hashed_paths(1)(8, (100, 1000))):
+        assert abs(((draws - 0.5) * (other - 0.5)).mean() * 12) < 0.02
+
+
 def test_forecasts_repeat_and_ignore_other_meters(spark):
     a = _daily_params(spark, CASE_D_KW, meter="A")
     b = _daily_params(spark, [70.0, 50.0, 65.0, 80.0], meter="B")
