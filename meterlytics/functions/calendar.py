@@ -27,6 +27,11 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
+def from_epoch_micros(us: Column) -> Column:
+    """The wall-clock time that so many microseconds from 1970-01-01 00:00:00 make."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(us / F.lit(US_PER_SECOND)).cast("decimal(18,6)"))
+
+
 def epoch_millis(ts: Column) -> Column:
     """Whole milliseconds since the epoch, reading the wall-clock time as UTC."""
     return F.floor(epoch_micros(ts) / F.lit(1000)).cast("long")
