@@ -9,7 +9,7 @@ On disk the rows are partitioned by the month of the date column, which keeps pa
 folders few while still letting a batch read only the months it touches.
 
 ``compact`` writes the current table as a snapshot, which later reads take in place of all
-batches up to it.  The old files stay, so that a running reader or a repeated batch still
+batches up to it; a store does so itself after a number of batches.  The old files stay, so that a running reader or a repeated batch still
 finds them; remove them by the storage's own retention rules.
 """
 
@@ -36,15 +36,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+#: Batches that a read goes through at most before the store writes a snapshot.
+COMPACT_AFTER = 50
+
+
 class KeyedStore:
     """Rows keyed by ``keys``, partitioned on disk by ``date_col``, versioned by batch number."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType, date_col: str = "date"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        date_col: str = "date",
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.schema = schema
         self.date_col = date_col
+        self.compact_after = compact_after
         self.data_path = os.path.join(root, "data")
         self.log_path = os.path.join(root, "_commits")
         self.snapshot_path = os.path.join(root, "snapshots")
@@ -148,3 +161,6 @@ class KeyedStore:
             os.path.join(self.data_path, f"batch={batch}")
         )
         self.commit(batch)
+        last, _ = self._snapshot(None) or (-1, None)
+        if sum(n > last for n in self.committed()) >= self.compact_after:
+            self.compact()

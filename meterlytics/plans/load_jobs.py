@@ -11,12 +11,7 @@ from meterlytics.operators import backtest, billing, load, quality, revenue, rol
 from meterlytics.plans import common, feed_jobs, sql_common
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
-
-
-def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a frame as a new table and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from meterlytics.sources.tables import written
 
 
 def run_monthly_bills(readings: DataFrame, contracts: DataFrame, out_dir: str) -> DataFrame:

@@ -71,22 +71,30 @@ def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, r
     Rows whose ``identity`` (their file or message id) no earlier run has taken are written
     below ``root/_input/run=<n>`` by batch key, oldest first.  Batches of earlier runs keep
     their places, so new data always follows, whatever its date, and each batch later reads
-    only its own partition.  A run that broke off while writing is ignored.
+    only its own partition.  A row's arrival never changes, so it is looked up among the taken
+    rows of its own batch key only, in one join however many runs there were.  A run that broke
+    off while writing is ignored.
     """
     path = os.path.join(root, "_input")
-    done = [n for n in _folders(spark, path, "run=") if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
-    key = F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd")
-    new = df.withColumn("_batch", key)
-    for name in done:
-        taken = spark.read.schema(df.schema).parquet(os.path.join(path, name)).select(identity).distinct()
-        new = new.join(taken, identity, "left_anti")
-    runs = len(_folders(spark, path, "run="))
-    latest = f"run={runs:06d}"
+    runs = _folders(spark, path, "run=")
+    done = [n for n in runs if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    new = df.withColumn("_batch", F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd"))
+    if done:
+        new = new.join(taken_rows(new, path, done, identity), ["_batch", identity], "left_anti")
+    latest = f"run={len(runs):06d}"
     new.select(*df.columns, "_batch").sortWithinPartitions("_batch").write.partitionBy("_batch").parquet(os.path.join(path, latest))
     folders = [os.path.join(path, run, n) for run in [*done, latest] for n in _folders(spark, os.path.join(path, run), "_batch=")]
     return [spark.read.schema(df.schema).parquet(folder) for folder in folders]
 
 
+def taken_rows(new: DataFrame, path: str, runs: list[str], identity: str) -> DataFrame:
+    """What earlier runs took in the batches of new rows: _batch, identity.  Other batches are not read."""
+    keys = [r["_batch"] for r in new.select("_batch").distinct().collect()]
+    schema = T.StructType([new.schema[identity], T.StructField("run", T.StringType()), T.StructField("_batch", T.StringType())])
+    taken = new.sparkSession.read.schema(schema).parquet(path).filter(F.col("run").isin([n.removeprefix("run=") for n in runs]))
+    return taken.filter(F.col("_batch").isin(keys)).select("_batch", identity).distinct()
+
+
 def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names below a folder that start with a prefix, in order."""
     fs, hpath = fs_path(spark, path)

@@ -200,3 +200,15 @@ def test_compaction_changes_no_result_and_spares_the_old_batches(spark):
     assert [r.value for r in later.current(touched=rows(a=0)).collect()] == [2]
     later.compact()
     assert {r.id: r.value for r in later.current().collect()} == {"a": 2, "b": 5, "cc": 7}
+
+
+def test_a_store_compacts_itself_after_some_batches(spark):
+    rows, root = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1)], "id string, date date, value long"), _work()
+    store = KeyedStore(spark, root, ["id", "date"], rows.schema, compact_after=3)
+    snapshots = []
+    for batch in range(7):
+        store.write(batch, rows.withColumn("value", F.lit(batch).cast("long")))
+        folder = os.path.join(root, "snapshots")
+        snapshots.append({name.split("-")[1] for name in os.listdir(folder)} if os.path.isdir(folder) else set())
+        assert [r.value for r in store.current().collect()] == [batch]
+    assert snapshots == [set(), set(), {"2"}, {"2"}, {"2"}, {"2", "5"}, {"2", "5"}]
