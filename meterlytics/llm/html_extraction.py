@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +40,31 @@ SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 #: Elements that are never part of an article.
 NOISE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
 
-#: Words of a class, id or role that mark an element as no part of an article.
+#: Words of a class, id or role that mark an element as no part of an article, if the name ends with them.
 NOISE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disqus footer gdpr header masthead menu nav navbar navigation newsletter notice
     popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+#: Words that may follow those: ``share-buttons`` is no part of an article, but ``share-price`` can be.
+FURNITURE = frozenset(
+    """area articles bar block bottom box button buttons container content form icons inner items left leaderboard
+    link links list media posts right section signup slot stories tabs thread top unit wrapper""".split()
+)
+
+#: Words of a header that belongs to an article, as in ``entry-header``.
+ARTICLE_WORDS = frozenset("article content entry page post story title".split())
+
 #: Elements that mark a page's article.
 LANDMARKS = frozenset(("article", "main"))
 
 #: Share of a page's text that shows where its article is.
 MAIN_SHARE = 0.6
 
+#: Share of a page's text below an element that is named like noise but stands around the article.
+WRAPPER_SHARE = 0.5
+
 #: Share of a page's text that the container of the whole article holds at least, if no landmark does.
 WHOLE_SHARE = 0.95
 
@@ -58,58 +72,106 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
-    """An open or closed element: its generalised path and how much text it holds."""
+    """An element: its tag with generalised classes, where it stands, and how much text it holds.
+
+    ``key`` tells elements of one path from others within a process.
+    """
 
     tag: str
-    path: str
+    label: str
     parent: Element | None
-    is_noise: bool
-    size: int = 0
+    noise: str = ""
+    in_article: bool = False
     depth: int = 0
+    key: int = 0
+    size: int = 0
+    headings: int = 0
+    landmarks: int = 0
+    is_noise: bool = False
 
 
 @dataclass
 class Page:
-    """The blocks of text of a page, each with the container that holds it."""
+    """The blocks of text of a page, each with the container that holds it, and all containers in page order."""
 
     blocks: list[tuple[Element, str]] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
 
-def _is_noise(tag: str, names: list[str], parent: Element | None) -> bool:
-    if tag in ("html", "body", "main", "article"):
+def _is_noise_name(name: str, in_article: bool) -> bool:
+    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    if not words or {"has", "no", "with"} & set(words):
         return False
-    in_article = parent is not None and re.search(r"/(article|main)\b", parent.path) is not None
+    if words[-1] == "header" and (in_article or ARTICLE_WORDS & set(words)):
+        return False
+    return words[-1] in NOISE_WORDS or (words[0] in NOISE_WORDS and set(words[1:]) <= FURNITURE)
+
+
+def _noise(tag: str, names: list[str], in_article: bool) -> str:
+    """What tells that an element is no part of an article: its tag, its name, or nothing."""
+    if tag in ("html", "body", "main", "article"):
+        return ""
     if tag in NOISE_TAGS or (tag == "header" and not in_article):
-        return True
-    for name in names:
-        words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-        if words and not {"has", "no", "with"} & set(words) and {words[0], words[-1]} & NOISE_WORDS:
-            return True
-    return False
+        return "tag"
+    return "name" if any(_is_noise_name(name, in_article) for name in names) else ""
+
+
+def _measure(page: Page) -> None:
+    """Add up the text, main headings and landmarks below every container, without what is noise so far."""
+    for element in page.containers:
+        element.size = 0
+        element.headings = int(element.tag == "h1" and not element.is_noise)
+        element.landmarks = int(element.tag in LANDMARKS and not element.is_noise)
+    for holder, block in page.blocks:
+        holder.size += 0 if holder.is_noise else len(block)
+    for element in reversed(page.containers[1:]):
+        element.parent.size += element.size
+        element.parent.headings += element.headings
+        element.parent.landmarks += element.landmarks
+
+
+def _without_noise(page: Page) -> Page:
+    """Leave out blocks in noise.  An element around most of the text and all articles is none, whatever its name."""
+    root = page.containers[0]
+
+    def marks(element: Element) -> int:
+        return element.headings + element.landmarks
+
+    for element in page.containers[1:]:
+        element.is_noise = element.parent.is_noise or element.noise == "tag"
+    _measure(page)
+    for element in page.containers[1:]:
+        is_wrapper = marks(root) and marks(element) == marks(root) and element.size >= WRAPPER_SHARE * root.size
+        element.is_noise = element.is_noise or element.parent.is_noise or (element.noise == "name" and not is_wrapper)
+    _measure(page)
+    page.blocks = [(holder, block) for holder, block in page.blocks if not holder.is_noise]
+    return page
 
 
 def parse(source: str | None) -> Page:
-    """Split a page into blocks of text.  Null and empty sources have none; unclosed markup is closed at the end."""
-    source, page = source or "", Page()
-    root = Element("", "", None, False)
-    stack, holder, text, at = [root], root, [], 0
+    """Split a page into blocks of text.  Null and empty sources have none; unclosed markup is closed at the end.
+
+    Takes time in proportion to the source, however deep its elements are.
+    """
+    source, root = source or "", Element("", "", None)
+    page = Page(containers=[root])
+    stack, is_open, holder, text, at = [root], Counter(), root, [], 0
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if block and not holder.is_noise:
+        if block:
             page.blocks.append((holder, block))
-            above = holder
-            while above is not None:
-                above.size += len(block)
-                above = above.parent
 
-    def pop_to(place: int) -> Element:
-        del stack[place:]
-        return next(e for e in reversed(stack) if e.tag not in INLINE)
+    def close(tag: str) -> Element:
+        """Close the last open element of a kind with all in it; returns the container around."""
+        last = None
+        while last != tag:
+            last = stack.pop().tag
+            is_open[last] -= 1
+        return stack[-1].parent if stack[-1].tag in INLINE else stack[-1]
 
     while (token := _TOKEN.search(source, at)) is not None:
         text.append(source[at : token.start()])
@@ -122,30 +184,33 @@ def parse(source: str | None) -> Page:
                 flush()
             text.append(" ")
         elif token[1]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if tag not in INLINE:
                 flush()
-            if place:
-                holder = pop_to(place)
+            if is_open[tag]:
+                holder = close(tag)
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(source, at)
-            at = end.end() if end else len(source)
+            if tag != "svg" or not token[3].endswith("/"):
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(source, at)
+                at = end.end() if end else len(source)
         elif tag in INLINE:
-            stack.append(Element(tag, holder.path, holder, holder.is_noise))
+            stack.append(Element(tag, "", holder))
+            is_open[tag] += 1
         else:
             flush()
             if tag in SELF_CLOSING and holder.tag == tag:
-                holder = pop_to(stack.index(holder))
+                holder = close(tag)
             found = _ATTRIBUTE.findall(token[3])
             names = [name for _, *values in found for value in values for name in value.split()]
             classes = sorted({re.sub(r"\d+", "0", n) for kind, *values in found if kind.lower() == "class" for v in values for n in v.split()})
-            path = holder.path + "/" + ".".join([tag, *classes])
-            holder = Element(tag, path, holder, holder.is_noise or _is_noise(tag, names, holder), depth=holder.depth + 1)
+            label = ".".join([tag, *classes]).replace("/", "_")
+            in_article = holder.in_article or tag in LANDMARKS
+            holder = Element(tag, label, holder, _noise(tag, names, in_article), in_article, holder.depth + 1, hash((holder.key, label)))
             stack.append(holder)
+            is_open[tag] += 1
             page.containers.append(holder)
     text.append(source[at:])
     flush()
-    return page
+    return _without_noise(page)
 
 
 def _above(element: Element | None) -> Iterator[Element]:
@@ -161,50 +226,62 @@ def main_container(page: Page) -> Element | None:
     Around the deepest element with most of the text this is the outermost landmark, or else the
     lowest element with practically all text and every main heading.
     """
-    total = sum(len(block) for _, block in page.blocks)
-    usable = [e for e in page.containers if total and e.size >= MAIN_SHARE * total and e.tag not in SELF_CLOSING and not re.fullmatch("h[1-6]", e.tag)]
+    total = page.containers[0].size
+    usable = [e for e in page.containers[1:] if total and e.size >= MAIN_SHARE * total and e.tag not in SELF_CLOSING and not re.fullmatch("h[1-6]", e.tag)]
     if not usable:
         return None
     around = list(_above(max(usable, key=lambda e: e.depth)))
     if landmarks := [e for e in around if e.tag in LANDMARKS]:
         return landmarks[-1]
-    headings = [{id(e) for e in _above(holder)} for holder, _ in page.blocks if holder.tag == "h1"]
-    whole = (e for e in around if e.size >= WHOLE_SHARE * total and e.tag not in SELF_CLOSING and all(id(e) in above for above in headings))
-    return next((e for e in whole if e.path), None)
+    whole = (e for e in around if e.size >= WHOLE_SHARE * total and e.tag not in SELF_CLOSING and e.headings == page.containers[0].headings)
+    return next((e for e in whole if e.parent), None)
+
+
+def _path(element: Element) -> str:
+    return "/".join(reversed([e.label for e in _above(element)]))
 
 
 def main_path(page: Page) -> str | None:
     """Path of the element that holds a page's whole article; null if only the page itself does."""
     main = main_container(page)
-    return main and main.path
+    return main and _path(main)
 
 
-def _is_below(element: Element, path: str | None) -> bool:
-    return path is None or element.path == path or element.path.startswith(path + "/")
+def _below(page: Page, path: str | None) -> list[bool]:
+    """Which blocks stand below a path; all if it is null."""
+    if path is None:
+        return [True] * len(page.blocks)
+    key = reduce(lambda key, label: hash((key, label)), path.split("/")[1:], 0)
+    inside: set[int] = set()
+    for element in page.containers:
+        if element.key == key or id(element.parent) in inside:
+            inside.add(id(element))
+    return [id(holder) in inside for holder, _ in page.blocks]
 
 
-def text_at(page: Page, path: str | None) -> str:
-    """The blocks below a path, in page order; all of them if the path is null."""
-    return "\n\n".join(block for holder, block in page.blocks if _is_below(holder, path))
+def _joined(page: Page, chosen: list[bool]) -> str:
+    return "\n\n".join(block for (_, block), is_chosen in zip(page.blocks, chosen) if is_chosen)
 
 
 def article_text(page: Page, host_path: str | None) -> str:
     """The text at the host's path if that covers the page's own article, else the article."""
     main = main_container(page)
-    own = main and main.path
+    own = _below(page, main and _path(main))
     if host_path is None:
-        return text_at(page, own)
-    article = [(holder, len(block)) for holder, block in page.blocks if _is_below(holder, own)]
-    missed = [(holder, size) for holder, size in article if not _is_below(holder, host_path)]
-    spare = 0 if main and main.tag in LANDMARKS else (1 - WHOLE_SHARE) * sum(size for _, size in article)
+        return _joined(page, own)
+    at_host = _below(page, host_path)
+    article = sum(len(block) for (_, block), is_own in zip(page.blocks, own) if is_own)
+    missed = [(holder, len(block)) for (holder, block), is_own, is_found in zip(page.blocks, own, at_host) if is_own and not is_found]
+    spare = 0 if main and main.tag in LANDMARKS else (1 - WHOLE_SHARE) * article
     covers = sum(size for _, size in missed) <= spare and all(holder.tag != "h1" for holder, _ in missed)
-    return text_at(page, host_path if covers else own)
+    return _joined(page, at_host if covers else own)
 
 
 def extracted(pages: DataFrame, source: str = "html", url: str = "url", into: str = "text") -> DataFrame:
     """Add the main text of each page: its blocks joined by an empty line, or an empty text.
 
-    Pages without a host form a group like any other.  Other columns pass through.
+    Pages without a host form a group like any other.  Other columns pass through, but for one of
+    the name ``into``, which is replaced.
     """
     host, _ = url_parts(F.col(url))
 

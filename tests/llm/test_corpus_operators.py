@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -155,6 +156,30 @@ def test_pages_give_their_article_and_nothing_else(spark):
     assert got == {1: main, 2: main, 3: "", 4: "", 5: "plain < text"}
 
 
+def _article(source):
+    page = html_extraction.parse(source)
+    return html_extraction.article_text(page, html_extraction.main_path(page))
+
+
+def test_names_like_noise_keep_headings_wrappers_and_words_of_the_article():
+    text = _prose(1, 60)
+    assert _article(f"<article><header class='entry-header'><h1>Title</h1></header><p>{text}</article>") == f"Title\n\n{text}"
+    assert _article(f"<div class='post-header'><h1>Title</h1></div><p>{text}") == f"Title\n\n{text}"
+    assert _article(f"<div class='header-fixed'><p>{text}</p></div>") == text
+    assert _article(f"<div class='nav sidebar'><main><p>{text}</p></main></div><div class='site-header'>Site</div>") == text
+    assert _article(f"<article><p>{text}</p><p class='share-price'>Up</p><div class='share-buttons'>Send</div></article>") == f"{text}\n\nUp"
+    assert _article(f"<article><p>a<svg/>b</p><svg><text>no</text></svg><p>{text}</p></article>") == f"ab\n\n{text}"
+    comments = f"<div class='comment-list'><article><p>{text}</p></article><article><p>{text}</p></article></div>"
+    assert _article(f"<article><p>{text}</p></article>{comments}") == text
+
+
+@pytest.mark.parametrize("source,n_chars", [("<div>a" * 100_000, 299_998), ("<b>a" * 50_000 + "</b></i>" * 50_000, 50_000), ("<p>a<i>" * 50_000, 149_998)])
+def test_unclosed_tags_take_time_in_proportion(source, n_chars):
+    started = time.process_time()
+    assert sum(len(block) + 2 for _, block in html_extraction.parse(source).blocks) - 2 == n_chars
+    assert time.process_time() - started < 20
+
+
 def test_articles_stay_whole_around_a_long_part_and_on_hosts_with_two_templates(spark):
     long, short = _prose(1, 200), _prose(2, 30)
     body = f"<h1>Title</h1><p>Lead</p><div class=body><p>{long}</p></div>"
