@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the stage before kept; ``run`` writes every result below
 the shared work folder and reads it again, so a lost executor costs one stage at most.
+
+Null and empty texts are documents of bad quality and end there.  Null and repeated ids are kept,
+each row judged by its own text; of equal rows one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -42,9 +45,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(small(stored(leaks, "leaks")), "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that contain a benchmark item.
+
+    Rows and items are told apart by numbers of their own, as ids can repeat or be null.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    items = read_table(spark, data_dir, "benchmark").withColumn("_item", F.monotonically_increasing_id())
+    leaks = decontamination.contained_items(rows, items, doc_key="_row", item_key="_item").select("_row").distinct()
+    return rows.join(small(stored(leaks, "leaks")), "_row", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
