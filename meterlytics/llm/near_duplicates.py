@@ -52,7 +52,7 @@ COMMON_RUNS = 500_000
 BLOCK = 2000
 
 #: Words whose hashes a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np.uint32(1)

@@ -223,6 +223,34 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     assert Counter(map(tuple, kept)) == Counter([(7, same), (None, other), (1, third), (2, alone), (9, None)])
 
 
+def _folder(spark, tmp_path, docs, items, labels) -> str:
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    return str(tmp_path)
+
+
+def test_leaking_rows_go_and_rows_that_share_their_id_stay(spark, tmp_path):
+    item, nameless, clean, other = (_prose(i, 30) for i in range(4))
+    docs = [(None, f"a {item} b"), (1, f"a {nameless} b"), (1, clean), (None, other), (2, None), (3, "")]
+    folder = _folder(spark, tmp_path, [], [(7, item), (None, nameless), (8, None)], [])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), folder).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, clean), (None, other), (2, None), (3, "")])
+
+
+def test_the_pipeline_filters_and_encodes_small_and_empty_tables(spark, tmp_path, ranks):
+    good = [_prose(i, 60) + "." for i in range(40)]
+    bad = [" ".join(w.upper() + "!!" for w in _prose(100 + i, 60).split()) for i in range(40)]
+    texts = good + bad + [good[0], good[1] + " more", f"{good[2]} {_prose(99, 30)} {_prose(98, 60)}", None, ""]
+    docs = [(i, text, "en", "s", len(text or "")) for i, text in enumerate(texts)] + [(None, good[3], "en", "s", 9)]
+    labels = [(i, int(i < 40), 0) for i in range(80)]
+    tokens = corpus_pipeline.run(spark, _folder(spark, tmp_path / "small", docs, [(1, _prose(99, 30))], labels)).collect()
+    assert sorted(r.doc_id for r in tokens) == list(range(40))
+    known = tiktoken.Encoding("known", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in tokens} == {i: known.encode_ordinary(t) for i, t in enumerate(good)}
+    assert corpus_pipeline.run(spark, _folder(spark, tmp_path / "empty", [], [], [])).collect() == []
+
+
 def test_similar_pairs_are_found_among_many_texts_just_below_the_threshold(spark):
     # Made-up texts: one long passage that all share, and an ending that only two texts share in part.
     passage, texts = _prose(1, 164), []
