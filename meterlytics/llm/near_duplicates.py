@@ -3,13 +3,16 @@
 A text is the set of its five-word runs, and its MinHash signature is cut into the keys of
 several trees.  Sorted by a tree's key, the texts with the longest common prefix stand side by
 side: where few texts agree one hash is enough to make them neighbours, and where many agree
-the order goes as deep as it must.  Neighbours with similar signatures are candidates; a link
-holds if the full sets confirm it.  Candidates that confirmed links already connect need no
-look, so a large group of near copies costs about one comparison for each of its texts.
+the order goes as deep as it must.  One tree's neighbours are linked first; the other trees
+then only compare neighbours that no link connects yet, so a large group of near copies costs
+about one comparison for each of its texts.
 
-Where many texts lie just below the threshold, a similar pair can stand far apart in every tree.
-So texts of different groups are then joined on their rarest runs: with all runs in one order,
-two similar sets share one early in both.
+The forest can miss a link.  So texts of different groups are then joined on their rarest runs:
+with all runs in one order, two similar sets share one early in both.
+
+A text also has parity bits: each run flips one of them.  Two sets differ in at least as many
+runs as they do in bits, so pairs with too many different bits are dropped without losing a link.
+The full sets confirm all others.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlytics.llm.corpus import documents, small, stored
@@ -30,36 +33,23 @@ SHINGLE = 5
 #: Texts are linked if they share so many percent of their joint runs.
 LEAST_PERCENT = 75
 
-#: Hashes of a signature.
-HASHES = 96
-
-#: Trees of the forest, hashes in a tree's key, and neighbours looked at on each side.  Where many
-#: texts share a passage, only a deep key brings a pair together, which some of many trees have.
-TREES = 32
+#: Trees of the forest, and hashes in a tree's key.
+TREES = 8
 DEPTH = 8
-REACH = 8
-
-#: Neighbours whose signatures agree less are no candidates.  This lies over five standard
-#: deviations below the agreement of texts that are similar enough.
-LEAST_AGREEMENT = 0.52
 
 #: One text in so many tells which runs are common, and so many common runs are known at most.
 #: They only decide the order of the runs: any order finds the same pairs, this one with few candidates.
 SAMPLED = 16
 COMMON_RUNS = 500_000
 
-#: Texts with the same run that one task compares with the others.
+#: Texts with the same run that are compared with as many others at a time.
 BLOCK = 2000
 
 #: Words whose hashes a task remembers.
 REMEMBERED = 200_000
 
-_RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32)
-
-#: The hashes in the trees' keys, one tree after the other.  The trees share the signature's hashes.
-_ORDERS = np.concatenate([_RANDOM.permutation(HASHES)[:DEPTH] for _ in range(TREES)])
+#: Where on the circle of hash values each hash of a signature starts to look for a set's next value.
+_STARTS = np.random.default_rng(7).integers(0, 1 << 64, TREES * DEPTH, np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,16 +78,39 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
 
 
 def signature(runs: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set."""
-    short = (runs >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(short), 2048):
-        np.minimum(least, (short[start : start + 2048, None] * _FACTORS + _OFFSETS).min(axis=0), out=least)
-    return least
+    """The value of a sorted set that comes next after each start, on a circle: two sets agree as often as they are similar."""
+    return runs[np.searchsorted(runs, _STARTS) % len(runs)] if len(runs) else _STARTS
+
+
+def parity_bits(runs: np.ndarray) -> bytes:
+    """Bits that the runs of a set flip, about one for each run."""
+    width = max(64, 1 << len(runs).bit_length())
+    flips = np.bincount((runs & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(bits: bytes, other: bytes, n_runs: int) -> bool:
+    """Whether two sets with so many runs in all can be similar enough; never false for a pair that is."""
+    if len(bits) < len(other):
+        bits, other = other, bits
+    wide, size = int.from_bytes(bits, "little"), 8 * len(bits)
+    while size > 8 * len(other):
+        size //= 2
+        wide = (wide >> size) ^ (wide & ((1 << size) - 1))
+    differ = (wide ^ int.from_bytes(other, "little")).bit_count()
+    return (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * n_runs
+
+
+def _possible(rows: pd.DataFrame, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
+    """The pairs (a, b) of rows at these places whose bits allow a link."""
+    bits, sizes, docs = rows["bits"].to_numpy(), rows["n"].to_numpy(), rows["doc"].to_numpy()
+    total = (sizes[first] + sizes[second]).tolist()
+    keep = np.fromiter(map(may_link, bits[first], bits[second], total), bool, len(first))
+    return pd.DataFrame({"a": docs[first[keep]], "b": docs[second[keep]]})
 
 
 def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (doc, n_shingles, same, keys, brief): same identifies equal sets, keys and brief hold the signature."""
+    """Rows (doc, n, same, keys, bits): n counts a text's runs, same identifies equal sets, keys has those of the trees."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -105,63 +118,40 @@ def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
             rows = []
             for content in batch["text"]:
                 runs = shingles(content, hashes)
-                least = signature(runs)
-                rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), least[_ORDERS].astype(">u4").tobytes(), least.astype(np.uint8).tobytes()))
-            yield pd.concat([batch[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n_shingles", "same", "keys", "brief"])], axis=1)
+                keys = signature(runs).astype(np.uint16).tobytes()
+                rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), keys, parity_bits(runs)))
+            yield pd.concat([batch[["doc"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n", "same", "keys", "bits"])], axis=1)
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInPandas(sketched, f"doc {kind}, n_shingles long, same binary, keys binary, brief binary")
-
-
-def _neighbours(rows: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs among rows (tree, key, doc, brief) in sorted order, up to REACH apart."""
-    trees, docs = rows["tree"].to_numpy(), rows["doc"].to_numpy()
-    roots = np.frombuffer(b"".join(k[:4] for k in rows["key"]), np.uint32)
-    briefs = np.frombuffer(b"".join(rows["brief"]), np.uint8).reshape(len(rows), -1)
-    found = []
-    for apart in range(1, min(REACH, len(rows) - 1) + 1):
-        near = np.flatnonzero((trees[:-apart] == trees[apart:]) & (roots[:-apart] == roots[apart:]))
-        near = near[(briefs[near] == briefs[near + apart]).mean(axis=1) >= LEAST_AGREEMENT]
-        turn = np.where(apart == 1, np.minimum(trees[near], 1), 2)
-        found.append(pd.DataFrame({"a": docs[near], "b": docs[near + apart], "turn": turn}))
-    return pd.concat(found) if found else pd.DataFrame({"a": docs[:0], "b": docs[:0], "turn": trees[:0]})
+    return texts.mapInPandas(sketched, f"doc {kind}, n long, same binary, keys binary, bits binary")
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b, turn) of neighbours in some tree; turn 0 has one tree's closest neighbours, 1 the other trees'.
+def neighbours(sets: DataFrame, first: int, last: int) -> DataFrame:
+    """Pairs (a, b) of texts with different roots that stand side by side in one of these trees.
 
-    Each task compares the rows of one stretch of the sorted forest.  The rows at the ends of
-    all stretches, a few for each task, are compared in a second step.
+    ``sets`` has doc, root, n, keys and bits.  Each task compares the rows of one stretch of the
+    sorted forest; neighbours on two sides of a border are left to the exact search.
     """
     kind = sets.schema["doc"].dataType.simpleString()
-    width = 4 * DEPTH
-    rows = sets.select(F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "doc", "keys", "brief").select(
-        "tree", F.expr(f"substring(keys, tree * {width} + 1, {width})").alias("key"), "doc", "brief"
+    width = 2 * DEPTH
+    rows = sets.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("tree"), "*").select(
+        "tree", F.expr(f"substring(keys, tree * {width} + 1, {width})").alias("key"), "doc", "root", "n", "bits"
     )
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = rows.repartitionByRange(parts, "tree", "key", "brief").sortWithinPartitions("tree", "key", "brief")
+    forest = rows.repartitionByRange(parts, "tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first, last = None, None
+        before = None
         for batch in batches:
-            first = batch.head(REACH) if first is None else first
-            joined = batch if last is None else pd.concat([last, batch])
-            yield _neighbours(joined).assign(tree=-1, key=b"", brief=b"")
-            last = joined.tail(REACH)
-        if first is not None:
-            ends = pd.concat([first, last])
-            yield ends.assign(a=ends["doc"], b=ends["doc"], turn=-1).drop(columns="doc")
+            batch = batch if before is None else pd.concat([before, batch])
+            trees, roots = batch["tree"].to_numpy(), batch["root"].to_numpy()
+            near = np.flatnonzero((trees[:-1] == trees[1:]) & (roots[:-1] != roots[1:]))
+            yield _possible(batch, near, near + 1)
+            before = batch.tail(1)
 
-    found = stored(forest.mapInPandas(compared, f"a {kind}, b {kind}, turn long, tree int, key binary, brief binary"), "forest-pairs")
-    ends = found.filter("turn < 0").select("tree", "key", F.col("a").alias("doc"), "brief").distinct()
-
-    def joined_ends(batch: pd.DataFrame) -> pd.DataFrame:
-        return _neighbours(batch.sort_values(["key", "brief"]))
-
-    across = ends.groupBy("tree").applyInPandas(joined_ends, f"a {kind}, b {kind}, turn long")
-    pairs = found.filter("turn >= 0").select("a", "b", "turn").unionByName(across).filter("a != b")
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.min("turn").alias("turn"))
+    pairs = forest.mapInPandas(compared, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -183,9 +173,10 @@ def common_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rarest_runs(texts: DataFrame) -> DataFrame:
-    """Rows (run, doc, root, n, rest) for the runs of each text that a similar text's first common run can be.
+    """Rows (run, doc, root, n, rest, hot) for the runs of each text that a similar text's first common run can be.
 
-    ``n`` counts the text's runs and ``rest`` those from this one on, in an order from rare to common.
+    ``n`` counts the text's runs and ``rest`` those from this one on, in an order from rare to
+    common.  A run is hot if the sample lets expect more than a block of texts with it.
     """
     shared = texts.sparkSession.sparkContext.broadcast(common_runs(texts))
     kind = texts.schema["doc"].dataType.simpleString()
@@ -193,61 +184,93 @@ def rarest_runs(texts: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, (common, number) = WordHashes(), shared.value
         for batch in batches:
-            early, sizes, rests = [np.zeros(0, np.uint64)], [], [np.zeros(0, np.int64)]
+            early, times, sizes, rests, counts = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text in batch["text"]:
                 runs = shingles(text, hashes)
+                count = np.zeros(len(runs), np.int64)
                 if len(common):
                     at = np.searchsorted(common, runs).clip(max=len(common) - 1)
-                    runs = runs[np.argsort(np.where(common[at] == runs, number[at], 0), kind="stable")]
+                    count = np.where(common[at] == runs, number[at], 0)
+                    order = np.argsort(count, kind="stable")
+                    runs, count = runs[order], count[order]
                 rest = np.arange(len(runs), 0, -1)
                 rest = rest[100 * rest >= LEAST_PERCENT * len(runs)]
                 early.append(runs[: len(rest)])
+                counts.append(count[: len(rest)])
                 rests.append(rest)
+                times.append(len(rest))
                 sizes.append(len(runs))
-            times = [len(rest) for rest in rests[1:]]
             rows = {"run": np.concatenate(early).view(np.int64)}
             rows |= {name: batch[name].repeat(times).to_numpy() for name in ("doc", "root")}
-            yield pd.DataFrame(rows | {"n": np.repeat(np.array(sizes, np.int64), times), "rest": np.concatenate(rests)})
+            rows |= {"n": np.repeat(np.array(sizes, np.int64), times), "rest": np.concatenate(rests)}
+            yield pd.DataFrame(rows | {"hot": np.concatenate(counts) * SAMPLED > BLOCK})
+
+    return texts.select("doc", "root", "text").mapInPandas(listed, f"run long, doc {kind}, root {kind}, n int, rest int, hot boolean")
 
-    return texts.select("doc", "root", "text").mapInPandas(listed, f"run long, doc {kind}, root {kind}, n long, rest long")
 
+def in_cells(rows: DataFrame) -> DataFrame:
+    """Deal the texts of each hot run out to cells (i, j), in which block i meets block j.
 
-def open_candidates(texts: DataFrame, briefs: DataFrame) -> DataFrame:
+    The texts of a run's largest group, often near copies by the thousand, have blocks of their
+    own that meet the others' only.  So a cell has two blocks at most, and each pair of texts
+    with different roots meets in one cell.
+    """
+    groups = rows.groupBy("run", "root").count().groupBy("run")
+    sizes = groups.agg(F.max_by("root", "count").alias("largest"), F.max("count").alias("most"), F.sum("count").alias("texts"))
+    sizes = stored(sizes.filter("texts > most"), "hot-runs")
+    others, own = F.ceil((F.col("texts") - F.col("most")) / BLOCK), F.ceil(F.col("most") / BLOCK)
+    is_own = F.col("root") == F.col("largest")
+    number = F.xxhash64("doc")
+    dealt = rows.join(small(sizes), "run").withColumn("block", F.when(is_own, others + F.pmod(number, own)).otherwise(F.pmod(number, others)))
+    dealt = dealt.withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_own, others).otherwise(others + own) - 1)))
+    return dealt.select("run", "doc", "root", "n", "rest", "block", F.least("block", "meets").alias("i"), F.greatest("block", "meets").alias("j"))
+
+
+def open_candidates(texts: DataFrame, bits: DataFrame) -> DataFrame:
     """All pairs (a, b) of texts with different roots that can be similar enough.
 
-    ``texts`` has doc, root and text, ``briefs`` has doc and brief.  A pair's first common run
+    ``texts`` has doc, root and text, ``bits`` has doc and bits.  A pair's first common run
     leaves both texts enough runs for the overlap they need; in the smaller text it comes so
-    early that a passage which many dissimilar texts share makes no candidates.
+    early that a passage which many dissimilar texts share makes few candidates.
     """
+    kind = texts.schema["doc"].dataType.simpleString()
     rare = stored(rarest_runs(texts), "rare-runs")
     starts = F.col("rest") * (100 + LEAST_PERCENT) >= 2 * LEAST_PERCENT * F.col("n")
-    spread = rare.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max(starts).alias("starts"))
-    shared = stored(spread.filter("starts and least <> most").select("run"), "shared-runs")
-    rows = stored(rare.join(small(shared), "run"), "shared-rare-runs")
-
-    # Texts of a run's largest group are compared with the others only, block by block.
-    largest = rows.groupBy("run", "root").count().groupBy("run").agg(F.max_by("root", "count").alias("largest"), F.sum("count").alias("texts"))
-    rows = rows.join(small(stored(largest, "largest-roots")), "run").withColumn("in_largest", F.col("root") == F.col("largest"))
-    blocks = F.ceil(F.col("texts") / BLOCK)
-    own = F.array(F.pmod(F.xxhash64("doc"), blocks))
-    rows = rows.withColumn("block", F.explode(F.when(F.col("in_largest"), own).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))))
-    rows = stored(rows.select("run", "block", "doc", "root", "n", "rest", "in_largest"), "run-blocks")
-    x, y = rows.filter(starts).alias("x"), rows.alias("y")
-    fits = F.expr(
-        f"""x.run = y.run and x.block = y.block and x.root <> y.root and (x.n < y.n or x.n = y.n and x.doc < y.doc)
-        and (x.block = 0 or x.in_largest or y.in_largest)
-        and least(x.rest, y.rest) * {100 + LEAST_PERCENT} >= {LEAST_PERCENT} * (x.n + y.n)"""
-    )
-    pairs = stored(x.join(y, fits).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct(), "open-candidates")
-    for side in ("a", "b"):
-        pairs = pairs.join(briefs.select(F.col("doc").alias(side), F.col("brief").alias(f"brief_{side}")), side)
-
-    @F.pandas_udf("boolean")
-    def agree(ours: pd.Series, theirs: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) if len(side) else np.zeros((0, HASHES)) for side in (ours, theirs))
-        return pd.Series((left == right).mean(axis=1) >= LEAST_AGREEMENT)
+    same = Window.partitionBy("run")
+    cold = rare.filter("not hot").drop("hot").withColumns({"least": F.min("root").over(same), "most": F.max("root").over(same), "starts": F.max(starts).over(same)})
+    zero = F.lit(0).cast("long")
+    cold = cold.filter("starts and least <> most").select("run", "doc", "root", "n", "rest", zero.alias("block"), zero.alias("i"), zero.alias("j"))
+    rows = stored(cold.unionByName(in_cells(rare.filter("hot"))), "shared-runs").join(bits, "doc")
+    cells = rows.repartition("run", "i", "j").sortWithinPartitions("run", "i", "j")
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
+        run, i, j, block, root, n, rest = (rows[name].to_numpy() for name in ("run", "i", "j", "block", "root", "n", "rest"))
+        first, apart = np.arange(len(rows)), 0
+        found = [_possible(rows, first[:0], first[:0])]
+        while len(first):
+            apart += 1
+            first = first[first + apart < len(rows)]
+            second = first + apart
+            together = (run[first] == run[second]) & (i[first] == i[second]) & (j[first] == j[second])
+            first, second = first[together], second[together]
+            fits = (root[first] != root[second]) & ((block[first] != block[second]) | (i[first] == j[first]))
+            fits &= np.minimum(rest[first], rest[second]) * (100 + LEAST_PERCENT) >= LEAST_PERCENT * (n[first] + n[second])
+            found.append(_possible(rows, first[fits], second[fits]))
+        return pd.concat(found).drop_duplicates()
+
+    def by_cell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = None
+        for batch in batches:
+            rows = batch if rows is None else pd.concat([rows, batch])
+            cell = rows[["run", "i", "j"]]
+            is_open = (cell == cell.tail(1).squeeze()).all(axis=1)
+            yield compared(rows[~is_open])
+            rows = rows[is_open]
+        if rows is not None:
+            yield compared(rows)
 
-    return pairs.filter(agree("brief_a", "brief_b")).select("a", "b")
+    pairs = cells.mapInPandas(by_cell, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -306,11 +329,12 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The groups (doc, root) after the pairs (a, b) between different roots are confirmed and linked."""
+    """The groups (doc, root) after the pairs (a, b) are confirmed on ``texts`` (doc, text) and linked."""
+    pairs = stored(pairs, "candidates")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
+    links = stored(confirmed(pairs, texts.join(small(involved), "doc", "left_semi")), "confirmed")
     for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}")), side)
-    pairs = stored(pairs.filter("root_a != root_b"), "open-pairs")
-    links = confirmed(pairs.select("a", "b"), texts).join(pairs, ["a", "b"])
+        links = links.join(groups.select(F.col("doc").alias(side), F.col("root").alias(f"root_{side}")), side)
     roots = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     moved = groups.join(roots.select(F.col("node").alias("root"), F.col("root").alias("_to")), "root", "left")
     return stored(moved.select("doc", F.coalesce("_to", "root").alias("root")), "groups")
@@ -323,25 +347,20 @@ def grouped(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     repeated rows; a row without a key is in no group, and its component_id is null.
     """
     sets = stored(sketches(docs, key, text), "sketches")
-    usable = sets.filter("n_shingles > 0 and doc is not null")
-    least = usable.groupBy("same").agg(F.min(F.struct("doc", "keys", "brief")).alias("first"))
+    usable = sets.filter("n > 0 and doc is not null")
+    least = usable.groupBy("same").agg(F.min(F.struct("doc", "n", "keys", "bits")).alias("first"))
     distinct = stored(least.select("same", "first.*"), "distinct-sets")
-    pairs = stored(candidates(distinct), "candidates")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
-    near = stored(texts.join(small(involved), "doc", "left_semi"), "involved-texts")
 
     groups = distinct.select("doc", F.col("doc").alias("root")).distinct()
-    for turn in range(3):
-        groups = merged(groups, pairs.filter(F.col("turn") == turn), near)
-    rest = stored(open_candidates(texts.join(small(groups), "doc"), distinct.select("doc", "brief")), "far-candidates")
-    involved = stored(rest.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
-    groups = merged(groups, rest, texts.join(small(involved), "doc", "left_semi"))
+    for first, last in ((0, 0), (1, TREES - 1)):
+        groups = merged(groups, neighbours(distinct.join(groups, "doc"), first, last), texts)
+    groups = merged(groups, open_candidates(texts.join(small(groups), "doc"), distinct.select("doc", "bits")), texts)
 
     names = groups.groupBy("root").agg(F.min("doc").alias("component_id"))
     named = groups.join(names, "root").select("doc", "component_id")
     members = distinct.select("same", "doc").join(named, "doc", "left").select("same", F.coalesce("component_id", "doc").alias("component_id"))
-    linked = sets.select(F.col("doc").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))
+    linked = sets.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("same")).alias("same"))
     found = F.when(F.col(key).isNotNull(), F.coalesce("component_id", key)).alias("component_id")
     return linked.join(members, "same", "left").select(key, "n_shingles", found)
 
