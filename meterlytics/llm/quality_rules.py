@@ -2,8 +2,9 @@
 
 A line fails as marks when symbols or exclamation marks stand beside its words, as navigation
 when it is a row of short links or one of several short lines in a row that end no sentence, as
-boilerplate when it states cookies, scripts, rights or licences, as shouting when most of its letters are capitals, and as noise when it repeats its
-own words or an earlier line.
+boilerplate when a notice on cookies, scripts, rights or licences takes up much of it, as
+shouting when most of its letters are capitals, and as noise when it repeats its own words or an
+earlier line.
 """
 
 from __future__ import annotations
@@ -53,6 +54,9 @@ BOILERPLATE = (
     "todos los derechos reservados",
 )
 
+#: Share of a line's characters from which such phrases make it a notice; prose only mentions them.
+LEAST_NOTICE = 1 / 3
+
 #: Links of a row, and lines in a row, that make a menu.
 LEAST_LINKS = 3
 LEAST_MENU_LINES = 5
@@ -109,6 +113,12 @@ def is_link_row(line: Column) -> Column:
     return ~F.right(trimmed, F.lit(1)).isin(".", ",", "!", "?") & bound(links, lambda found: (F.size(found) >= LEAST_LINKS) & F.forall(found, lambda link: link.rlike(rf"^{_SHORT}{_LINK}$") & link.rlike(r"\p{L}")))
 
 
+def is_notice(line: Column) -> Column:
+    """Whether boilerplate phrases take up much of a line."""
+    lowered, phrases = F.lower(F.btrim(line, F.lit(WHITE_SPACE))), "|".join(BOILERPLATE)
+    return lowered.rlike(phrases) & (F.length(F.regexp_replace(lowered, phrases, "")) <= (1 - LEAST_NOTICE) * F.length(lowered))
+
+
 def line_fails(line: Column) -> Column:
     """Whether one line fails a rule on marks, navigation, boilerplate, shouting or noise."""
 
@@ -120,7 +130,7 @@ def line_fails(line: Column) -> Column:
             ((marks >= 3) & (marks >= 0.2 * n))
             | ((capitals >= 10) & (capitals > 0.6 * letters))
             | ((n >= 8) & (F.size(F.array_distinct(tokens)) < 0.5 * n))
-            | F.lower(line).rlike("|".join(BOILERPLATE))
+            | is_notice(line)
             | is_link_row(line)
         )
 

@@ -307,6 +307,15 @@ def test_menus_and_notices_are_removed_and_prose_stays(spark):
     assert set(got.values()) == {(prose, True)}
 
 
+def test_articles_that_mention_a_notice_stay_whole(spark):
+    mentions = ["the new privacy policy of the town", "code licensed under a free licence", "the terms of use changed"]
+    articles = [f"{_prose(i, 80)} {mention} {_prose(i + 9, 80)}." for i, mention in enumerate(mentions)]
+    notices = ["© 2024 Example Ltd. All rights reserved.", "Please enable JavaScript to view this page.", "By using this site you accept our Terms of Use and Privacy Policy."]
+    texts = articles + [f"{article}\n{notice}" for article, notice in zip(articles, notices)]
+    found = _docs(spark, texts).select("doc_id", quality_rules.judgement(F.col("text")).alias("j")).select("doc_id", "j.*").collect()
+    assert {r.doc_id: (r.clean_text, r.kept) for r in found} == {i: (articles[i % 3], True) for i in range(6)}
+
+
 def test_operators_take_empty_tables(spark, ranks):
     docs = _docs(spark, []).withColumn("is_training", F.lit(True))
     items = spark.createDataFrame([], "item_id long, text string")
