@@ -89,24 +89,28 @@ def parity_bits(runs: np.ndarray) -> bytes:
     return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_link(bits: bytes, other: bytes, n_runs: int) -> bool:
-    """Whether two sets with so many runs in all can be similar enough; never false for a pair that is."""
+def differing_bits(bits: bytes, other: bytes) -> int:
+    """In how many bits two sets differ, with the wider bits folded to the others' width."""
     if len(bits) < len(other):
         bits, other = other, bits
     wide, size = int.from_bytes(bits, "little"), 8 * len(bits)
     while size > 8 * len(other):
         size //= 2
         wide = (wide >> size) ^ (wide & ((1 << size) - 1))
-    differ = (wide ^ int.from_bytes(other, "little")).bit_count()
-    return (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * n_runs
+    return (wide ^ int.from_bytes(other, "little")).bit_count()
 
 
 def _possible(rows: pd.DataFrame, first: np.ndarray, second: np.ndarray) -> pd.DataFrame:
-    """The pairs (a, b) of rows at these places whose bits allow a link."""
-    bits, sizes, docs = rows["bits"].to_numpy(), rows["n"].to_numpy(), rows["doc"].to_numpy()
-    total = (sizes[first] + sizes[second]).tolist()
-    keep = np.fromiter(map(may_link, bits[first], bits[second], total), bool, len(first))
-    return pd.DataFrame({"a": docs[first[keep]], "b": docs[second[keep]]})
+    """The pairs (a, b) of rows at these places whose sizes and bits allow a link."""
+    bits, sizes, docs = rows["bits"].to_numpy(), rows["n"].to_numpy(np.int64), rows["doc"].to_numpy()
+
+    def allowed(differ: np.ndarray) -> np.ndarray:
+        return (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * (sizes[first] + sizes[second])
+
+    near = allowed(np.abs(sizes[first] - sizes[second]))
+    first, second = first[near], second[near]
+    near = allowed(np.fromiter(map(differing_bits, bits[first], bits[second]), np.int64, len(first)))
+    return pd.DataFrame({"a": docs[first[near]], "b": docs[second[near]]})
 
 
 def sketches(docs: DataFrame, key: str, text: str) -> DataFrame:

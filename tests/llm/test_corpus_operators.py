@@ -330,3 +330,16 @@ def test_operators_take_empty_tables(spark, ranks):
         quality_votes.with_score(docs, quality_votes.fit(docs, docs.withColumn("quality", F.lit(1)))),
     ]
     assert [df.count() for df in empty] == [0] * len(empty)
+
+
+def test_bits_never_differ_more_than_the_sets_and_tell_unlike_ones_apart():
+    draw = np.random.default_rng(3)
+    for size in (1, 5, 60, 300, 5000):
+        for other in (size, max(1, size * 4 // 5), 3 * size):
+            runs = draw.integers(0, 1 << 63, size + other, np.uint64)
+            for shared in (0, size // 2, size):
+                left, right = np.unique(runs[:size]), np.unique(runs[size - shared : size - shared + other])
+                differ = near_duplicates.differing_bits(near_duplicates.parity_bits(left), near_duplicates.parity_bits(right))
+                assert differ <= len(np.setxor1d(left, right))
+                if shared == 0 and size >= 60 and other <= size:
+                    assert 175 * differ > 25 * (size + other)
