@@ -47,11 +47,11 @@ def energy_wh(active_kw_sum: Column) -> Column:
     return active_kw_sum * F.lit(1000.0) / F.lit(60.0)
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
-    """Counts and sums per (meter_id, date, hour) of the wall clock."""
+def hourly_totals(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums per (meter_id, date, hour) of the wall clock, and per value of the columns in ``by``."""
     ts = F.col("ts")
     return readings.groupBy(
-        "meter_id", ts.cast("date").alias("date"), F.hour(ts).cast("int").alias("hour")
+        *by, "meter_id", ts.cast("date").alias("date"), F.hour(ts).cast("int").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum("active_kw").alias("active_kw_sum"),

@@ -5,6 +5,7 @@ partitioned by a date column, so untouched keys are never rewritten and a lookup
 touched dates prunes every other partition.  The current table holds, per key, the row
 of the greatest batch that wrote it; a row whose ``_deleted`` flag is set removes its key.
 A batch is computed only from batches before it, so re-running it writes the same rows.
+Batches that wait together are written in one job, each with the rows it would have written alone.
 On disk the rows are partitioned by the month of the date column, which keeps partition
 folders few while still letting a batch read only the months it touches.
 
@@ -20,7 +21,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names below a folder that start with a prefix, in order."""
+    fs, hpath = fs_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n for n in names if n.startswith(prefix))
+
+
 #: Batches that a read goes through at most before the store writes a snapshot.
 COMPACT_AFTER = 50
 
@@ -66,24 +74,21 @@ class KeyedStore:
         self.stored_schema = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in extra]])
 
     def committed(self) -> set[int]:
-        """Batch numbers whose rows are fully written: one empty marker file per batch."""
+        """Batch numbers whose rows are fully written: one empty marker file per run of batches."""
         if self._committed is None:
-            fs, hpath = fs_path(self.spark, self.log_path)
             found = set()
-            if fs.exists(hpath):
-                for status in fs.listStatus(hpath):
-                    name = status.getPath().getName()
-                    if name.startswith("batch-"):
-                        found.add(int(name.removeprefix("batch-")))
+            for name in folder_names(self.spark, self.log_path, "batch-"):
+                numbers = [int(n) for n in name.removeprefix("batch-").split("-")]
+                found.update(range(numbers[0], numbers[-1] + 1))
             self._committed = found
         return set(self._committed)
 
-    def commit(self, batch: int) -> None:
-        """Record a batch as committed, after its rows are written."""
-        fs, hpath = fs_path(self.spark, os.path.join(self.log_path, f"batch-{batch}"))
+    def commit(self, first: int, last: int) -> None:
+        """Record the batches from ``first`` to ``last`` as committed at once, after their rows are written."""
+        fs, hpath = fs_path(self.spark, os.path.join(self.log_path, f"batch-{first}-{last}"))
         fs.create(hpath, True).close()
         self.committed()
-        self._committed.add(batch)
+        self._committed.update(range(first, last + 1))
 
     def _month(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_month", F.date_format(F.col(self.date_col), "yyyy-MM"))
@@ -98,8 +103,9 @@ class KeyedStore:
                 return last, folder
         return None
 
-    def _versions(self, before: int | None) -> DataFrame | None:
-        last, folder = self._snapshot(before) or (-1, None)
+    def _versions(self, before: int | None, snapshot_before: int | None = None) -> DataFrame | None:
+        """Rows of all batches before ``before``, those up to the newest usable snapshot in its form."""
+        last, folder = self._snapshot(before if snapshot_before is None else snapshot_before) or (-1, None)
         allowed = sorted(b for b in self.committed() if b > last and (before is None or b < before))
         parts = []
         if folder:
@@ -147,20 +153,41 @@ class KeyedStore:
             *self.keys, *[F.col(f"_v.{c}").alias(c) for c in cols if c not in self.keys]
         )
 
+    def history(self, batches: Sequence[int], touched: DataFrame) -> DataFrame:
+        """Row versions that held at some time during a run of batches, in the months of the ``touched`` dates.
+
+        ``since`` is the batch that wrote a version, ``until`` the one that replaced it, null if none did.
+        """
+        cols = [f.name for f in self.schema.fields]
+        versions = self._in_months(self._versions(batches[-1] + 1, snapshot_before=batches[0]), touched)
+        replaced = F.lead("batch").over(Window.partitionBy(*self.keys).orderBy("batch"))
+        dated = versions.select(*cols, "_deleted", F.col("batch").alias("since"), replaced.alias("until"))
+        return dated.filter(~F.col("_deleted")).drop("_deleted")
+
     def write(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Write one batch's rows (and deleted keys), then record the batch as committed."""
-        cols = [f.name for f in self.schema.fields]
-        out = rows.select(*cols).withColumn("_deleted", F.lit(False))
+        out = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            gone = deleted.select(*self.keys)
-            for f in self.schema.fields:
-                if f.name not in self.keys:
-                    gone = gone.withColumn(f.name, F.lit(None).cast(f.dataType))
-            out = out.unionByName(gone.select(*cols).withColumn("_deleted", F.lit(True)))
-        self._month(out).write.mode("overwrite").partitionBy("_month").parquet(
-            os.path.join(self.data_path, f"batch={batch}")
-        )
-        self.commit(batch)
+            out = out.unionByName(deleted.select(*self.keys, F.lit(True).alias("_deleted")), allowMissingColumns=True)
+        self.write_all([batch], out.withColumn("batch", F.lit(batch)))
+
+    def write_all(self, batches: Sequence[int], rows: DataFrame) -> None:
+        """Write the rows of a run of batches in one job, then record these batches as committed.
+
+        Each row names its ``batch``, and with ``_deleted`` whether the batch removes its key.
+        """
+        cols = [f.name for f in self.schema.fields]
+        dated = self._month(rows.select(*cols, "_deleted", "batch")).hint("rebalance", "batch", "_month")
+        # Only the partitions of these batches are replaced, so a batch can be repeated.
+        out = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy("batch", "_month").parquet(self.data_path)
+        self.commit(min(batches), max(batches))
         last, _ = self._snapshot(None) or (-1, None)
         if sum(n > last for n in self.committed()) >= self.compact_after:
             self.compact()
+
+
+def rows_after(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows of groups (``keys``) as they were after each ``batch`` that touched the group."""
+    held = (F.col("batch") >= F.col("since")) & (F.col("until").isNull() | (F.col("batch") < F.col("until")))
+    return history.join(touched.select("batch", *keys), list(keys)).filter(held).drop("since", "until")

@@ -4,20 +4,21 @@ Input is taken in batches (export files by landing time, feed messages by receip
 oldest first.  Each batch merges only the keys it touches into a :class:`KeyedStore` and
 is recorded in the store's commit log; a committed batch is skipped on a re-run, and an
 uncommitted one is recomputed from the batches before it, so nothing is counted twice.
+All batches that wait are merged in one pass, which stores the table as it was after each.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlytics.operators import cleaning, rollups
 from meterlytics.operators import feed as feed_ops
 from meterlytics.plans import sql_common
-from meterlytics.plans.incremental import KeyedStore, fs_path, path_exists
+from meterlytics.plans.incremental import KeyedStore, folder_names, path_exists, rows_after
 from meterlytics.schema import MEASURES
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
@@ -65,26 +66,44 @@ def batch_key(ts: Column, unit: str) -> Column:
     return F.trunc(date, "year")
 
 
-def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[DataFrame]:
-    """The batches of an input table, in the order in which they are taken.
+def staged_folders(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[str]:
+    """The folders of an input table's batches, in the order in which these are taken.
 
     Rows whose ``identity`` (their file or message id) no earlier run has taken are written
     below ``root/_input/run=<n>`` by batch key, oldest first.  Batches of earlier runs keep
-    their places, so new data always follows, whatever its date, and each batch later reads
-    only its own partition.  A row's arrival never changes, so it is looked up among the taken
-    rows of its own batch key only, in one join however many runs there were.  A run that broke
-    off while writing is ignored.
+    their places, so new data always follows, whatever its date.  A row's arrival never
+    changes, so it is looked up among the taken rows of its own batch key only, in one join
+    however many runs there were.  A run that broke off while writing is ignored.
     """
     path = os.path.join(root, "_input")
-    runs = _folders(spark, path, "run=")
+    runs = folder_names(spark, path, "run=")
     done = [n for n in runs if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
-    new = df.withColumn("_batch", F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd"))
+    new = df.withColumn("_batch", F.coalesce(F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd"), F.lit("undated")))
     if done:
         new = new.join(taken_rows(new, path, done, identity), ["_batch", identity], "left_anti")
     latest = f"run={len(runs):06d}"
-    new.select(*df.columns, "_batch").sortWithinPartitions("_batch").write.partitionBy("_batch").parquet(os.path.join(path, latest))
-    folders = [os.path.join(path, run, n) for run in [*done, latest] for n in _folders(spark, os.path.join(path, run), "_batch=")]
-    return [spark.read.schema(df.schema).parquet(folder) for folder in folders]
+    # Dealt by batch, so that a batch has as few files as its size asks for.
+    new.select(*df.columns, "_batch").hint("rebalance", "_batch").write.partitionBy("_batch").parquet(os.path.join(path, latest))
+    return [os.path.join(path, run, n) for run in [*done, latest] for n in folder_names(spark, os.path.join(path, run), "_batch=")]
+
+
+def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[DataFrame]:
+    """The batches of an input table, in the order in which they are taken; each reads only its own folder."""
+    return [spark.read.schema(df.schema).parquet(folder) for folder in staged_folders(spark, df, ts_col, unit, root, identity)]
+
+
+def waiting_batches(
+    spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str, done: set[int]
+) -> tuple[list[int], DataFrame | None]:
+    """The numbers of the batches that are not ``done``, and their rows in one frame with their number as ``batch``."""
+    folders = {n: f for n, f in enumerate(staged_folders(spark, df, ts_col, unit, root, identity)) if n not in done}
+    if not folders:
+        return [], None
+    places = [(n, *(part.split("=", 1)[1] for part in folder.split("/")[-2:])) for n, folder in folders.items()]
+    numbers = spark.createDataFrame(places, "batch int, run string, _batch string")
+    schema = T.StructType([*df.schema.fields, T.StructField("run", T.StringType()), T.StructField("_batch", T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", os.path.join(root, "_input")).parquet(*folders.values())
+    return list(folders), rows.join(F.broadcast(numbers), ["run", "_batch"]).drop("run", "_batch")
 
 
 def taken_rows(new: DataFrame, path: str, runs: list[str], identity: str) -> DataFrame:
@@ -95,36 +114,31 @@ def taken_rows(new: DataFrame, path: str, runs: list[str], identity: str) -> Dat
     return taken.filter(F.col("_batch").isin(keys)).select("_batch", identity).distinct()
 
 
-def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names below a folder that start with a prefix, in order."""
-    fs, hpath = fs_path(spark, path)
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return sorted(n for n in names if n.startswith(prefix))
-
+def merge_daily_batches(store: KeyedStore, batches: list[int], lines: DataFrame) -> None:
+    """Merge batches of export files into the stored daily totals.
 
-def _add_totals(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    joined = old.alias("o").join(new.alias("n"), keys, "full_outer")
-    return joined.select(
-        *keys, *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c) for c in cols]
-    )
+    Each batch's row of a meter-day is the sum over the files up to that batch.  ``lines`` name their ``batch``.
+    """
+    keys, cols = ["meter_id", "date"], rollups.SUM_COLUMNS + ["cost"]
+    hours = rollups.hourly_totals(cleaning.ingest_readings(lines, keep=["batch"]), by=["batch"])
+    totals = rollups.regroup(rollups.priced(hours), ["batch", *keys])
+    old = store.current(before=batches[0], touched=totals.select(*keys)).withColumn("batch", F.lit(batches[0] - 1))
+    so_far = Window.partitionBy(*keys).orderBy("batch")
+    sums = old.unionByName(totals).select("batch", *keys, *[F.sum(c).over(so_far).alias(c) for c in cols])
+    store.write_all(batches, sums.filter(F.col("batch") >= batches[0]).withColumn("_deleted", F.lit(False)))
 
 
 def merge_daily_batch(store: KeyedStore, batch: int, lines: DataFrame) -> None:
     """Merge one batch of export files into the stored daily totals."""
-    totals = rollups.regroup(rollups.priced(rollups.hourly_totals(cleaning.ingest_readings(lines))), ["meter_id", "date"])
-    cols = rollups.SUM_COLUMNS + ["cost"]
-    old = store.current(before=batch, touched=totals.select("meter_id", "date"))
-    store.write(batch, _add_totals(old, totals, ["meter_id", "date"], cols))
+    merge_daily_batches(store, [batch], lines.withColumn("batch", F.lit(batch)))
 
 
 def run_merge_late_files_daily(spark: SparkSession, lines: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take export files in landed_at batches and keep a stored daily rollup current."""
     store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], DAILY_TOTALS_SCHEMA)
-    done = store.committed()
-    for n, batch in enumerate(staged_batches(spark, lines, "landed_at", unit, root, "source_file")):
-        if n in done:
-            continue
-        merge_daily_batch(store, n, batch)
+    batches, rows = waiting_batches(spark, lines, "landed_at", unit, root, "source_file", store.committed())
+    if batches:
+        merge_daily_batches(store, batches, rows)
     return stored_daily(store)
 
 
@@ -133,52 +147,50 @@ def stored_daily(store: KeyedStore) -> DataFrame:
     return rollups.finish(store.current(), ["meter_id", "date"])
 
 
-def upsert_feed_batch(store: KeyedStore, batch: int, messages: DataFrame) -> DataFrame:
-    """Merge one batch of feed messages into the stored readings; returns the touched keys."""
-    incoming = feed_ops.latest_versions(messages).withColumn("date", F.col("ts").cast("date"))
-    touched = incoming.select("meter_id", "ts", "date")
-    old = store.current(before=batch, touched=touched)
-    cols = [f.name for f in FEED_STORE_SCHEMA.fields]
-    merged = feed_ops.latest_versions(old.select(*cols).unionByName(incoming.select(*cols)).drop("date"))
-    store.write(batch, merged.withColumn("date", F.col("ts").cast("date")))
-    return touched
+def upsert_feed_batches(store: KeyedStore, batches: list[int], messages: DataFrame) -> None:
+    """Merge batches of feed messages into the stored readings.
+
+    Each batch's row of a reading is its latest version up to that batch.  ``messages`` name their ``batch``.
+    """
+    incoming = feed_ops.latest_versions(messages, by=["batch"]).withColumn("date", F.col("ts").cast("date"))
+    old = store.current(before=batches[0], touched=incoming.select("meter_id", "ts", "date"))
+    versions = old.withColumn("batch", F.lit(batches[0] - 1)).unionByName(incoming)
+    so_far = Window.partitionBy("meter_id", "ts").orderBy("batch")
+    latest = F.max(F.struct("received_at", "reading_id", *MEASURES)).over(so_far)
+    merged = versions.select("batch", "meter_id", "ts", "date", latest.alias("_latest")).filter(F.col("batch") >= batches[0])
+    store.write_all(batches, merged.select("batch", "meter_id", "ts", "date", "_latest.*", F.lit(False).alias("_deleted")))
 
 
 def run_upsert_feed_readings(spark: SparkSession, feed: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take feed messages in received_at batches and merge them into a stored readings table."""
     store = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
-    done = store.committed()
-    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root, "reading_id")):
-        if n in done:
-            continue
-        upsert_feed_batch(store, n, batch)
+    batches, rows = waiting_batches(spark, feed, "received_at", unit, root, "reading_id", store.committed())
+    if batches:
+        upsert_feed_batches(store, batches, rows)
     return store.current().drop("date")
 
 
-def merge_feed_hourly_batch(readings: KeyedStore, hourly: KeyedStore, batch: int, messages: DataFrame) -> None:
-    """Upsert one batch of messages, then recompute every meter-hour it touched."""
-    if batch not in readings.committed():
-        upsert_feed_batch(readings, batch, messages)
-    touched = (
-        messages.select("meter_id", F.col("ts").cast("date").alias("date"), F.hour("ts").cast("int").alias("hour"))
-        .distinct()
-    )
-    current = readings.current(before=batch + 1, dates=touched).withColumn("hour", F.hour("ts").cast("int"))
-    in_hours = feed_ops.complete(current.join(touched, ["meter_id", "date", "hour"], "left_semi"))
-    totals = rollups.hourly_totals(in_hours.select("meter_id", "ts", *MEASURES))
-    gone = touched.join(totals.select("meter_id", "date", "hour"), ["meter_id", "date", "hour"], "left_anti")
-    hourly.write(batch, totals, deleted=gone)
+def merge_feed_hourly_batches(readings: KeyedStore, hourly: KeyedStore, batches: list[int], messages: DataFrame) -> None:
+    """Upsert batches of messages, then recompute every meter-hour that each of them touched, as it was after that batch."""
+    waiting = [n for n in batches if n not in readings.committed()]
+    if waiting:
+        upsert_feed_batches(readings, waiting, messages.filter(F.col("batch") >= waiting[0]))
+    hour, keys = F.hour("ts").cast("int").alias("hour"), ["meter_id", "date", "hour"]
+    touched = messages.select("batch", "meter_id", F.col("ts").cast("date").alias("date"), hour).distinct()
+    in_hours = rows_after(readings.history(batches, touched).select("*", hour), touched, keys)
+    totals = rollups.hourly_totals(feed_ops.complete(in_hours), by=["batch"])
+    # An hour that is left without a reading is removed.
+    rows = touched.join(totals, ["batch", *keys], "left").withColumn("_deleted", F.col("n_readings").isNull())
+    hourly.write_all(batches, rows)
 
 
 def run_merge_feed_hourly(spark: SparkSession, feed: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take feed messages in received_at batches and keep a stored hourly rollup current."""
     readings = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], FEED_STORE_SCHEMA)
     hourly = KeyedStore(spark, os.path.join(root, "hourly"), ["meter_id", "date", "hour"], HOURLY_TOTALS_SCHEMA)
-    done = hourly.committed()
-    for n, batch in enumerate(staged_batches(spark, feed, "received_at", unit, root, "reading_id")):
-        if n in done:
-            continue
-        merge_feed_hourly_batch(readings, hourly, n, batch)
+    batches, rows = waiting_batches(spark, feed, "received_at", unit, root, "reading_id", hourly.committed())
+    if batches:
+        merge_feed_hourly_batches(readings, hourly, batches, rows)
     return rollups.finish(hourly.current(), ["meter_id", "date", "hour"])
 
 
