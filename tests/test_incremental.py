@@ -13,7 +13,7 @@ from meterlytics.operators import feed as feed_ops
 from meterlytics.operators import rollups
 from meterlytics.plans import merges, rollup_jobs
 from meterlytics.plans.incremental import KeyedStore
-from meterlytics.schema import METER_FEED_SCHEMA
+from meterlytics.schema import METER_FEED_SCHEMA, METER_LINES_SCHEMA
 from meterlytics.sources import tables
 from meterlytics.streaming.feed_stream import DedupFeedStream, HourlyFeedStream
 from tests.helpers import assert_same_rows
@@ -245,3 +245,15 @@ def test_feed_batches_that_wait_are_merged_in_one_pass_that_stores_the_table_aft
         expected = rollups.hourly_totals(feed_ops.complete(feed_ops.latest_versions(so_far)))
         got = hourly.current(before=taken)
         assert_same_rows(_rows(got), _rows(expected.select(*got.columns)))
+
+
+def test_daily_merge_of_many_waiting_batches_takes_few_jobs_and_stores_each(spark):
+    # Made-up export files: one lands each day, all with readings of the same day.
+    start = dt.datetime(2024, 5, 1)
+    rows = [("A", f"file-{n}", 1, start + dt.timedelta(days=n), f"01/04/2024;07:{n:02d}:00;1;0;230;1;1;0;0") for n in range(60)]
+    root = _work()
+    lines = spark.createDataFrame(rows, METER_LINES_SCHEMA).coalesce(1)
+    got, n_jobs = _jobs(spark, "daily-merge", lambda: merges.run_merge_late_files_daily(spark, lines, root).select("n_readings"))
+    assert got == [(60,)] and n_jobs < 60
+    store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], merges.DAILY_TOTALS_SCHEMA)
+    assert [store.current(before=n).first().n_readings for n in (1, 7, 40)] == [1, 7, 40]
