@@ -247,6 +247,13 @@ def test_feed_batches_that_wait_are_merged_in_one_pass_that_stores_the_table_aft
         assert_same_rows(_rows(got), _rows(expected.select(*got.columns)))
 
 
+def test_feed_upsert_of_many_waiting_batches_takes_few_jobs(spark):
+    feed = _revised_feed(spark, 60)
+    rows, n_jobs = _jobs(spark, "upsert", lambda: merges.run_upsert_feed_readings(spark, feed, _work()))
+    assert n_jobs < 60
+    assert_same_rows(rows, _rows(feed_ops.latest_versions(feed)))
+
+
 def test_daily_merge_of_many_waiting_batches_takes_few_jobs_and_stores_each(spark):
     # Made-up export files: one lands each day, all with readings of the same day.
     start = dt.datetime(2024, 5, 1)
