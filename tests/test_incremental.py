@@ -15,6 +15,7 @@ from meterlytics.plans import merges, rollup_jobs
 from meterlytics.plans.incremental import KeyedStore
 from meterlytics.schema import METER_FEED_SCHEMA, METER_LINES_SCHEMA
 from meterlytics.sources import tables
+from meterlytics.streaming import feed_stream
 from meterlytics.streaming.feed_stream import DedupFeedStream, HourlyFeedStream
 from tests.helpers import assert_same_rows
 
@@ -264,3 +265,27 @@ def test_daily_merge_of_many_waiting_batches_takes_few_jobs_and_stores_each(spar
     assert got == [(60,)] and n_jobs < 60
     store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], merges.DAILY_TOTALS_SCHEMA)
     assert [store.current(before=n).first().n_readings for n in (1, 7, 40)] == [1, 7, 40]
+
+
+@pytest.mark.parametrize("stream", [DedupFeedStream])
+def test_streams_merge_logged_batches_together_and_after_a_stop(spark, monkeypatch, stream):
+    monkeypatch.setattr(feed_stream, "MERGE_AFTER", 4)
+    landing, root = _work(), _work()
+    feed = _revised_feed(spark, 7)
+    _stage(spark, feed, os.path.join(landing, "in"), 7)
+    merged, merge = [], stream._merge
+
+    def recorded(self, batches, messages):
+        if batches[-1] > 3 and len(merged) == 1:
+            merged.append("stopped")
+            raise RuntimeError("stopped before the merge")
+        merged.append(batches)
+        merge(self, batches, messages)
+
+    monkeypatch.setattr(stream, "_merge", recorded)
+    with pytest.raises(RuntimeError):
+        stream(spark, root).run(landing)
+    job = stream(spark, root)
+    job.run(landing)
+    assert merged == [[0, 1, 2, 3], "stopped", [4, 5, 6]]
+    assert_same_rows(_rows(job.result()), _rows(feed_ops.first_versions(feed)))
