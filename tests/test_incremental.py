@@ -267,7 +267,7 @@ def test_daily_merge_of_many_waiting_batches_takes_few_jobs_and_stores_each(spar
     assert [store.current(before=n).first().n_readings for n in (1, 7, 40)] == [1, 7, 40]
 
 
-@pytest.mark.parametrize("stream", [DedupFeedStream])
+@pytest.mark.parametrize("stream", [DedupFeedStream, HourlyFeedStream])
 def test_streams_merge_logged_batches_together_and_after_a_stop(spark, monkeypatch, stream):
     monkeypatch.setattr(feed_stream, "MERGE_AFTER", 4)
     landing, root = _work(), _work()
@@ -288,4 +288,10 @@ def test_streams_merge_logged_batches_together_and_after_a_stop(spark, monkeypat
     job = stream(spark, root)
     job.run(landing)
     assert merged == [[0, 1, 2, 3], "stopped", [4, 5, 6]]
-    assert_same_rows(_rows(job.result()), _rows(feed_ops.first_versions(feed)))
+    if stream is DedupFeedStream:
+        assert_same_rows(_rows(job.result()), _rows(feed_ops.first_versions(feed)))
+    else:
+        counted = feed_ops.complete(feed_ops.latest_versions(feed.filter(~feed_ops.is_late())))
+        hours = rollups.priced(rollups.hourly_totals(counted))
+        daily = rollups.rollup_daily(hours).select("meter_id", "date", "n_readings", "energy_wh", "metered_wh", "cost")
+        assert_same_rows(_rows(job.daily_result().select(*daily.columns)), _rows(daily))
