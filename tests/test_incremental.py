@@ -296,3 +296,5 @@ def test_streams_merge_logged_batches_together_and_after_a_stop(spark, monkeypat
         daily = rollups.rollup_daily(hours).select("meter_id", "date", "n_readings", "energy_wh", "metered_wh", "cost")
         assert_same_rows(_rows(job.daily_result().select(*daily.columns)), _rows(daily))
         assert_same_rows(_rows(job.hourly_result()), _rows(rollups.rollup_hourly(hours)))
+        late = feed.filter(feed_ops.is_late()).select("reading_id")
+        assert_same_rows(_rows(job.late_result().select("reading_id")), _rows(late))
