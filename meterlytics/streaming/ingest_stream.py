@@ -26,11 +26,12 @@ def split_file_lines(files: DataFrame) -> DataFrame:
     """(path, content) rows to one row per line: meter_id, source_file, line_no, line.
 
     A line ends at a line feed and loses one trailing carriage return; the empty piece
-    after a file's final line feed is not a line.
+    after a file's final line feed is not a line.  The carriage return goes with the split,
+    so that the many expressions that parse a line read a plain column.
     """
     parts = files.select(
         F.col("path").alias("source_file"),
-        F.split(F.col("content").cast("string"), "\n", -1).alias("_parts"),
+        F.split(F.col("content").cast("string"), r"\r?\n|\r\z", -1).alias("_parts"),
     )
     exploded = parts.select(
         "source_file", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "_line")
@@ -39,7 +40,7 @@ def split_file_lines(files: DataFrame) -> DataFrame:
         meter_of_file(F.col("source_file")).alias("meter_id"),
         "source_file",
         (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("_line"), r"\r\z", "").alias("line"),
+        F.col("_line").alias("line"),
     )
 
 

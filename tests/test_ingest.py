@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterlytics.functions import parsing
 from meterlytics.operators import cleaning, features
+from meterlytics.streaming.ingest_stream import split_file_lines
 from tests.builders import lines_frame
 
 CASE_A = [
@@ -140,3 +143,13 @@ def test_epoch_ms_in_another_zone(spark):
     lines = lines_frame(spark, ["01/07/2024;12:00:00;1;0;230;1;0;0;0", "01/01/2024;12:00:00;1;0;230;1;0;0;0"])
     rows = features.with_epoch_ms(cleaning.ingest_readings(lines), tz="Europe/Berlin").orderBy("ts").collect()
     assert [r.epoch_ms for r in rows] == [1704106800000, 1719828000000]
+
+
+def test_file_lines_lose_one_carriage_return_before_they_are_parsed(spark):
+    contents = {"a": "one\r\r\ntwo\r\n\nlast\r", "b": "x\n\r", "c": "", "d": "y\rz\n"}
+    files = spark.createDataFrame([(f"/meter_id=A/{name}", text.encode()) for name, text in contents.items()], "path string, content binary")
+    lines = split_file_lines(files)
+    got = [(r.source_file[-1], r.line_no, r.line) for r in lines.orderBy("source_file", "line_no").collect()]
+    assert got == [("a", 1, "one\r"), ("a", 2, "two"), ("a", 3, ""), ("a", 4, "last"), ("b", 1, "x"), ("b", 2, ""), ("d", 1, "y\rz")]
+    plan = lines.filter(parsing.is_valid(F.col("line")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(_line" not in plan
