@@ -298,3 +298,12 @@ def test_streams_merge_logged_batches_together_and_after_a_stop(spark, monkeypat
         assert_same_rows(_rows(job.hourly_result()), _rows(rollups.rollup_hourly(hours)))
         late = feed.filter(feed_ops.is_late()).select("reading_id")
         assert_same_rows(_rows(job.late_result().select("reading_id")), _rows(late))
+
+
+def test_hourly_stream_takes_a_micro_batch_in_one_write(spark):
+    root = _work()
+    job, feed = HourlyFeedStream(spark, root), _revised_feed(spark, 3).localCheckpoint()
+    _, n_jobs = _jobs(spark, "micro-batch", lambda: job.handle(feed, 0) or feed.limit(0))
+    _, n_empty = _jobs(spark, "nothing", lambda: feed.limit(0))
+    assert n_jobs - n_empty == 1
+    assert_same_rows(_rows(job.late_result().select("reading_id")), _rows(feed.filter(feed_ops.is_late()).select("reading_id")))
