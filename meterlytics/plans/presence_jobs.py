@@ -47,8 +47,13 @@ def joint_minutes() -> Column:
 
 
 def meter_sketches(readings: DataFrame) -> DataFrame:
-    """A sketch per date of the meters that reported on it."""
-    return readings.groupBy(F.col("ts").cast("date").alias("date")).agg(F.hll_sketch_agg("meter_id", SKETCH_SIZE).alias("meters"))
+    """A sketch per date of the meters that reported on it.
+
+    A meter's readings of a date become one row first: sketches of many dates are built from sorted
+    rows, and sorting all readings takes memory that grows with them.
+    """
+    reported = readings.select(F.col("ts").cast("date").alias("date"), "meter_id").distinct()
+    return reported.groupBy("date").agg(F.hll_sketch_agg("meter_id", SKETCH_SIZE).alias("meters"))
 
 
 def joint_meters() -> Column:

@@ -47,6 +47,13 @@ def test_many_meters_count_once_over_days_and_channels(spark):
     assert union.select(F.hll_sketch_estimate("meters")).first()[0] == pytest.approx(60_000, rel=0.03)
 
 
+def test_sketches_are_built_from_one_row_for_each_meter_and_date(spark):
+    readings = spark.range(600).selectExpr("string(id % 2) AS meter_id", "timestamp_ntz'2024-01-01' AS ts")
+    sketches = presence_jobs.meter_sketches(readings)
+    assert sketches._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+    assert sketches.select(F.hll_sketch_estimate("meters")).collect() == [(2,)]
+
+
 def test_earlier_runs_are_looked_up_in_one_join_on_the_same_dates(spark, data_dirs, tmp_path, monkeypatch):
     lines, _ = _inputs(spark, data_dirs["sf0.001"])
     root, plans = str(tmp_path), []
