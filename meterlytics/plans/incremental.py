@@ -1,16 +1,16 @@
 """A keyed table kept current batch by batch, with a commit log for idempotent re-runs.
 
-Each batch writes only the rows of the keys it touches, under ``data/batch=<n>/`` and
-partitioned by a date column, so untouched keys are never rewritten and a lookup of the
-touched dates prunes every other partition.  The current table holds, per key, the row
-of the greatest batch that wrote it; a row whose ``_deleted`` flag is set removes its key.
-A batch is computed only from batches before it, so re-running it writes the same rows.
-Batches that wait together are written in one job, each with the rows it would have written alone.
-On disk the rows are partitioned by the month of the date column, which keeps partition
-folders few while still letting a batch read only the months it touches.
+Each batch writes only the rows of the keys it touches, so untouched keys are never rewritten.
+The current table holds, per key, the row of the greatest batch that wrote it; a row whose
+``_deleted`` flag is set removes its key.  A batch is computed only from batches before it, so
+re-running it writes the same rows.  Batches that wait together are written in one job, each with
+the rows it would have written alone, to one folder ``data/batches=<first>-<last>/``.
+In it the rows are partitioned by the month of the date column alone, so that the number of files
+follows the months and the size of the data, not the number of batches, while a batch still reads
+only the months it touches.
 
 ``compact`` writes the current table as a snapshot, which later reads take in place of all
-batches up to it; a store does so itself after a number of batches.  The old files stay, so that a running reader or a repeated batch still
+batches up to it; a store does so itself after a number of writes.  The old files stay, so that a running reader or a repeated batch still
 finds them; remove them by the storage's own retention rules.
 """
 
@@ -44,7 +44,7 @@ def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(n for n in names if n.startswith(prefix))
 
 
-#: Batches that a read goes through at most before the store writes a snapshot.
+#: Written folders that a read goes through at most before the store writes a snapshot.
 COMPACT_AFTER = 50
 
 
@@ -69,26 +69,29 @@ class KeyedStore:
         self.data_path = os.path.join(root, "data")
         self.log_path = os.path.join(root, "_commits")
         self.snapshot_path = os.path.join(root, "snapshots")
-        self._committed: set[int] | None = None
+        self._runs: set[tuple[int, int]] | None = None
         extra = [("_deleted", T.BooleanType()), ("batch", T.IntegerType()), ("_month", T.StringType())]
         self.stored_schema = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in extra]])
 
+    def _committed_runs(self) -> set[tuple[int, int]]:
+        """The first and last batch of each run of batches that is fully written: one empty marker file for each run."""
+        if self._runs is None:
+            names = folder_names(self.spark, self.log_path, "batches-")
+            self._runs = {tuple(map(int, name.split("-")[1:])) for name in names}
+        return self._runs
+
     def committed(self) -> set[int]:
-        """Batch numbers whose rows are fully written: one empty marker file per run of batches."""
-        if self._committed is None:
-            found = set()
-            for name in folder_names(self.spark, self.log_path, "batch-"):
-                numbers = [int(n) for n in name.removeprefix("batch-").split("-")]
-                found.update(range(numbers[0], numbers[-1] + 1))
-            self._committed = found
-        return set(self._committed)
+        """Batch numbers whose rows are fully written."""
+        return {n for first, last in self._committed_runs() for n in range(first, last + 1)}
 
     def commit(self, first: int, last: int) -> None:
         """Record the batches from ``first`` to ``last`` as committed at once, after their rows are written."""
-        fs, hpath = fs_path(self.spark, os.path.join(self.log_path, f"batch-{first}-{last}"))
+        fs, hpath = fs_path(self.spark, os.path.join(self.log_path, f"batches-{first}-{last}"))
         fs.create(hpath, True).close()
-        self.committed()
-        self._committed.update(range(first, last + 1))
+        self._committed_runs().add((first, last))
+
+    def _folder(self, first: int, last: int) -> str:
+        return os.path.join(self.data_path, f"batches={first}-{last}")
 
     def _month(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_month", F.date_format(F.col(self.date_col), "yyyy-MM"))
@@ -106,13 +109,14 @@ class KeyedStore:
     def _versions(self, before: int | None, snapshot_before: int | None = None) -> DataFrame | None:
         """Rows of all batches before ``before``, those up to the newest usable snapshot in its form."""
         last, folder = self._snapshot(before if snapshot_before is None else snapshot_before) or (-1, None)
-        allowed = sorted(b for b in self.committed() if b > last and (before is None or b < before))
+        runs = sorted(run for run in self._committed_runs() if run[1] > last and (before is None or run[0] < before))
         parts = []
         if folder:
             parts.append(self.spark.read.schema(self.stored_schema).parquet(folder))
-        if allowed:
-            data = self.spark.read.schema(self.stored_schema).parquet(self.data_path)
-            parts.append(data.filter(F.col("batch").isin(allowed)))
+        if runs:
+            data = self.spark.read.schema(self.stored_schema).option("basePath", self.data_path).parquet(*[self._folder(*run) for run in runs])
+            wanted = F.col("batch") > last if before is None else F.col("batch").between(last + 1, before - 1)
+            parts.append(data.filter(wanted).select(*self.stored_schema.names))
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def compact(self) -> None:
@@ -140,7 +144,8 @@ class KeyedStore:
         cols = [f.name for f in self.schema.fields]
         versions = self._versions(before)
         if versions is None:
-            return self.spark.createDataFrame([], self.schema)
+            # Known to be empty when a query is planned, so what it is merged with is not dealt out for it.
+            return self.spark.range(0).filter(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         if dates is not None:
             versions = self._in_months(versions, dates)
             versions = versions.join(dates.select(self.date_col).distinct(), self.date_col, "left_semi")
@@ -177,13 +182,14 @@ class KeyedStore:
         Each row names its ``batch``, and with ``_deleted`` whether the batch removes its key.
         """
         cols = [f.name for f in self.schema.fields]
-        dated = self._month(rows.select(*cols, "_deleted", "batch")).hint("rebalance", "batch", "_month")
-        # Only the partitions of these batches are replaced, so a batch can be repeated.
-        out = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        out.partitionBy("batch", "_month").parquet(self.data_path)
-        self.commit(min(batches), max(batches))
-        last, _ = self._snapshot(None) or (-1, None)
-        if sum(n > last for n in self.committed()) >= self.compact_after:
+        first, last = min(batches), max(batches)
+        dated = self._month(rows.select(*cols, "_deleted", "batch")).hint("rebalance", "_month")
+        # Only the folder of these batches is replaced, so they can be repeated.
+        out = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        out.partitionBy("_month").parquet(self._folder(first, last))
+        self.commit(first, last)
+        through, _ = self._snapshot(None) or (-1, None)
+        if sum(run[1] > through for run in self._committed_runs()) >= self.compact_after:
             self.compact()
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,52 +67,75 @@ def batch_key(ts: Column, unit: str) -> Column:
     return F.trunc(date, "year")
 
 
-def staged_folders(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[str]:
-    """The folders of an input table's batches, in the order in which these are taken.
+def staged_places(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[tuple[str, str]]:
+    """The run and key of an input table's batches, in the order in which these are taken.
 
     Rows whose ``identity`` (their file or message id) no earlier run has taken are written
-    below ``root/_input/run=<n>`` by batch key, oldest first.  Batches of earlier runs keep
-    their places, so new data always follows, whatever its date.  A row's arrival never
-    changes, so it is looked up among the taken rows of its own batch key only, in one join
-    however many runs there were.  A run that broke off while writing is ignored.
+    below ``root/_input/run=<n>`` with their batch key, and are taken oldest first.  Batches of
+    earlier runs keep their places, so new data always follows, whatever its date.  A row's arrival
+    never changes, so it is looked up among the taken rows of its own batch key only, in one join
+    however many runs there were.  A run that broke off while writing is ignored: the list of
+    its keys, below ``root/_keys``, is written last.
     """
-    path = os.path.join(root, "_input")
+    path, keys_path = os.path.join(root, "_input"), os.path.join(root, "_keys")
     runs = folder_names(spark, path, "run=")
-    done = [n for n in runs if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    done = [n for n in runs if path_exists(spark, os.path.join(keys_path, n, "_SUCCESS"))]
     new = df.withColumn("_batch", F.coalesce(F.date_format(batch_key(F.col(ts_col), unit), "yyyy-MM-dd"), F.lit("undated")))
     if done:
         new = new.join(taken_rows(new, path, done, identity), ["_batch", identity], "left_anti")
     latest = f"run={len(runs):06d}"
-    # Dealt by batch, so that a batch has as few files as its size asks for.
-    new.select(*df.columns, "_batch").hint("rebalance", "_batch").write.partitionBy("_batch").parquet(os.path.join(path, latest))
-    return [os.path.join(path, run, n) for run in [*done, latest] for n in folder_names(spark, os.path.join(path, run), "_batch=")]
+    # Dealt by month, so that the files are as few as their size asks for, however many batches there are.
+    monthly = new.select(*df.columns, "_batch", month_of("_batch").alias("_month")).hint("rebalance", "_month")
+    monthly.write.partitionBy("_month").parquet(os.path.join(path, latest))
+    written = spark.read.schema(staged_schema(df)).parquet(os.path.join(path, latest))
+    written.select("_batch").distinct().coalesce(1).write.parquet(os.path.join(keys_path, latest))
+    folders = [os.path.join(keys_path, run) for run in [*done, latest]]
+    keys = spark.read.schema("_batch string, run string").option("basePath", keys_path).parquet(*folders)
+    return sorted((r["run"], r["_batch"]) for r in keys.collect())
+
+
+def month_of(key: str) -> Column:
+    """The month of a batch key, by which staged rows are partitioned."""
+    return F.substring(key, 1, len("yyyy-MM"))
+
+
+def staged_schema(df: DataFrame) -> T.StructType:
+    """An input table's columns as they are staged, with the batch key, its month and the run."""
+    return T.StructType([*df.schema.fields, *[T.StructField(name, T.StringType()) for name in ("_batch", "_month", "run")]])
 
 
 def staged_batches(spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str) -> list[DataFrame]:
-    """The batches of an input table, in the order in which they are taken; each reads only its own folder."""
-    return [spark.read.schema(df.schema).parquet(folder) for folder in staged_folders(spark, df, ts_col, unit, root, identity)]
+    """The batches of an input table, in the order in which they are taken; each reads only its own run and month."""
+    places = staged_places(spark, df, ts_col, unit, root, identity)
+    staged = spark.read.schema(staged_schema(df)).parquet(os.path.join(root, "_input"))
+    own = [(F.col("run") == run) & (F.col("_month") == month_of(F.lit(key))) & (F.col("_batch") == key) for run, key in places]
+    return [staged.filter(rows).select(*df.columns) for rows in own]
 
 
 def waiting_batches(
     spark: SparkSession, df: DataFrame, ts_col: str, unit: str, root: str, identity: str, done: set[int]
 ) -> tuple[list[int], DataFrame | None]:
     """The numbers of the batches that are not ``done``, and their rows in one frame with their number as ``batch``."""
-    folders = {n: f for n, f in enumerate(staged_folders(spark, df, ts_col, unit, root, identity)) if n not in done}
-    if not folders:
+    places = enumerate(staged_places(spark, df, ts_col, unit, root, identity))
+    waiting = [(n, run, key) for n, (run, key) in places if n not in done]
+    if not waiting:
         return [], None
-    places = [(n, *(part.split("=", 1)[1] for part in folder.split("/")[-2:])) for n, folder in folders.items()]
-    numbers = spark.createDataFrame(places, "batch int, run string, _batch string")
-    schema = T.StructType([*df.schema.fields, T.StructField("run", T.StringType()), T.StructField("_batch", T.StringType())])
-    rows = spark.read.schema(schema).option("basePath", os.path.join(root, "_input")).parquet(*folders.values())
-    return list(folders), rows.join(F.broadcast(numbers), ["run", "_batch"]).drop("run", "_batch")
+    # From Arrow, as a list of tuples would start Python on every core to read it.
+    columns = dict(zip(("batch", "run", "_batch"), zip(*waiting)))
+    numbers = spark.createDataFrame(pa.table(columns)).withColumn("batch", F.col("batch").cast("int"))
+    path = os.path.join(root, "_input")
+    folders = [os.path.join(path, f"run={run}") for run in sorted({run for _, run, _ in waiting})]
+    rows = spark.read.schema(staged_schema(df)).option("basePath", path).parquet(*folders)
+    return [n for n, _, _ in waiting], rows.join(F.broadcast(numbers), ["run", "_batch"]).select(*df.columns, "batch")
 
 
 def taken_rows(new: DataFrame, path: str, runs: list[str], identity: str) -> DataFrame:
-    """What earlier runs took in the batches of new rows: _batch, identity.  Other batches are not read."""
+    """What earlier runs took in the batches of new rows: _batch, identity.  Other months are not read."""
     keys = [r["_batch"] for r in new.select("_batch").distinct().collect()]
-    schema = T.StructType([new.schema[identity], T.StructField("run", T.StringType()), T.StructField("_batch", T.StringType())])
+    schema = T.StructType([new.schema[identity], *[T.StructField(name, T.StringType()) for name in ("_batch", "_month", "run")]])
     taken = new.sparkSession.read.schema(schema).parquet(path).filter(F.col("run").isin([n.removeprefix("run=") for n in runs]))
-    return taken.filter(F.col("_batch").isin(keys)).select("_batch", identity).distinct()
+    months = sorted({key[: len("yyyy-MM")] for key in keys})
+    return taken.filter(F.col("_month").isin(months) & F.col("_batch").isin(keys)).select("_batch", identity).distinct()
 
 
 def merge_daily_batches(store: KeyedStore, batches: list[int], lines: DataFrame) -> None:
@@ -147,14 +171,23 @@ def stored_daily(store: KeyedStore) -> DataFrame:
     return rollups.finish(store.current(), ["meter_id", "date"])
 
 
+def with_stored(store: KeyedStore, first: int, messages: DataFrame) -> DataFrame:
+    """Messages and the stored readings that they touch, the latter as the batch before ``first``.
+
+    All are dealt out by reading once, for what is asked of a reading in each batch and up to it.
+    """
+    incoming = messages.select("batch", *feed_ops.FEED_COLUMNS, F.col("ts").cast("date").alias("date"))
+    old = store.current(before=first, touched=incoming.select("meter_id", "ts", "date"))
+    return old.withColumn("batch", F.lit(first - 1)).unionByName(incoming).repartition("meter_id", "ts")
+
+
 def upsert_feed_batches(store: KeyedStore, batches: list[int], messages: DataFrame) -> None:
     """Merge batches of feed messages into the stored readings.
 
     Each batch's row of a reading is its latest version up to that batch.  ``messages`` name their ``batch``.
     """
-    incoming = feed_ops.latest_versions(messages, by=["batch"]).withColumn("date", F.col("ts").cast("date"))
-    old = store.current(before=batches[0], touched=incoming.select("meter_id", "ts", "date"))
-    versions = old.withColumn("batch", F.lit(batches[0] - 1)).unionByName(incoming)
+    versions = feed_ops.latest_versions(with_stored(store, batches[0], messages), by=["batch"])
+    versions = versions.withColumn("date", F.col("ts").cast("date"))
     so_far = Window.partitionBy("meter_id", "ts").orderBy("batch")
     latest = F.max(F.struct("received_at", "reading_id", *MEASURES)).over(so_far)
     merged = versions.select("batch", "meter_id", "ts", "date", latest.alias("_latest")).filter(F.col("batch") >= batches[0])

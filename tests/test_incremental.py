@@ -307,3 +307,27 @@ def test_hourly_stream_takes_a_micro_batch_in_one_write(spark):
     _, n_empty = _jobs(spark, "nothing", lambda: feed.limit(0))
     assert n_jobs - n_empty == 1
     assert_same_rows(_rows(job.late_result().select("reading_id")), _rows(feed.filter(feed_ops.is_late()).select("reading_id")))
+
+
+def _n_files(root):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(root) for name in names)
+
+
+def test_files_of_a_feed_upsert_follow_the_months_not_the_batches(spark):
+    root, feed = _work(), _revised_feed(spark, 60)
+    got = merges.run_upsert_feed_readings(spark, feed, root)
+    assert _n_files(root) < 20
+    assert_same_rows(_rows(got), _rows(feed_ops.latest_versions(feed)))
+    store = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], merges.FEED_STORE_SCHEMA)
+    assert store.committed() == set(range(60))
+    so_far = feed_ops.latest_versions(feed.filter(F.col("reading_id") < 2 * 40))
+    assert_same_rows(_rows(store.current(before=40).drop("date")), _rows(so_far))
+
+
+def test_a_repeated_batch_leaves_the_others_of_its_run(spark):
+    rows = spark.createDataFrame([(n, "a", dt.date(2024, 1, 1), n) for n in range(4)], "batch int, id string, date date, value int")
+    store = KeyedStore(spark, _work(), ["id", "date"], rows.drop("batch").schema)
+    store.write_all(range(4), rows.withColumn("_deleted", F.lit(False)))
+    store.write(3, rows.filter("batch = 3").drop("batch"))
+    assert [store.current(before=n).first().value for n in (1, 2, 3, 4)] == [0, 1, 2, 3]
+    assert [r.value for r in store.current().collect()] == [3]
