@@ -324,6 +324,18 @@ def test_files_of_a_feed_upsert_follow_the_months_not_the_batches(spark):
     assert_same_rows(_rows(store.current(before=40).drop("date")), _rows(so_far))
 
 
+def test_files_of_a_daily_merge_follow_the_months_not_the_batches(spark):
+    # Made-up export files: one lands each day with a reading of that day; the second run sees the first ones again.
+    start = dt.datetime(2024, 5, 1)
+    days = [start + dt.timedelta(days=n) for n in range(60)]
+    rows = [("A", f"file-{n}", 1, day, f"{day:%d/%m/%Y};07:00:00;1;0;230;1;1;0;0") for n, day in enumerate(days)]
+    root, lines = _work(), spark.createDataFrame(rows, METER_LINES_SCHEMA).coalesce(1)
+    merges.run_merge_late_files_daily(spark, lines.filter(F.col("landed_at") < days[45]), root)
+    assert _n_files(root) < 20
+    got = merges.run_merge_late_files_daily(spark, lines, root)
+    assert sorted(_rows(got.select("date", "n_readings"))) == [(day.date(), 1) for day in days]
+
+
 def test_a_repeated_batch_leaves_the_others_of_its_run(spark):
     rows = spark.createDataFrame([(n, "a", dt.date(2024, 1, 1), n) for n in range(4)], "batch int, id string, date date, value int")
     store = KeyedStore(spark, _work(), ["id", "date"], rows.drop("batch").schema)
