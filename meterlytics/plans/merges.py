@@ -120,13 +120,46 @@ def waiting_batches(
     waiting = [(n, run, key) for n, (run, key) in places if n not in done]
     if not waiting:
         return [], None
-    # From Arrow, as a list of tuples would start Python on every core to read it.
-    columns = dict(zip(("batch", "run", "_batch"), zip(*waiting)))
-    numbers = spark.createDataFrame(pa.table(columns)).withColumn("batch", F.col("batch").cast("int"))
     path = os.path.join(root, "_input")
     folders = [os.path.join(path, f"run={run}") for run in sorted({run for _, run, _ in waiting})]
     rows = spark.read.schema(staged_schema(df)).option("basePath", path).parquet(*folders)
-    return [n for n, _, _ in waiting], rows.join(F.broadcast(numbers), ["run", "_batch"]).select(*df.columns, "batch")
+    return [n for n, _, _ in waiting], rows.join(F.broadcast(_numbers(spark, waiting)), ["run", "_batch"]).select(*df.columns, "batch")
+
+
+def waiting_files(
+    spark: SparkSession, lines: DataFrame, unit: str, root: str, done: set[int]
+) -> tuple[list[int], DataFrame | None]:
+    """The numbers of the batches of export files that are not ``done``, and their lines in one frame with their number as ``batch``.
+
+    Each run lists the files that no earlier run has taken below ``root/_files/run=<n>``, with their
+    batch key.  Batches are taken oldest first, those of earlier runs before new ones.  Lines are read
+    where they landed, not copied, so a file must stay there until its batch is committed.
+    """
+    path, schema = os.path.join(root, "_files"), "_batch string, source_file string, run string"
+    runs = folder_names(spark, path, "run=")
+    listed = [os.path.join(path, n) for n in runs if path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    keyed = lines.withColumn("_batch", F.coalesce(F.date_format(batch_key(F.col("landed_at"), unit), "yyyy-MM-dd"), F.lit("undated")))
+    files = keyed.select("_batch", "source_file").distinct()
+    if listed:
+        taken = spark.read.schema(schema).option("basePath", path).parquet(*listed)
+        same = (files["_batch"] == taken["_batch"]) & files["source_file"].eqNullSafe(taken["source_file"])
+        files = files.join(taken, same, "left_anti")
+    listed.append(os.path.join(path, f"run={len(runs):06d}"))
+    files.write.parquet(listed[-1])
+    taken = spark.read.schema(schema).option("basePath", path).parquet(*listed)
+    places = sorted((r["run"], r["_batch"]) for r in taken.select("run", "_batch").distinct().collect())
+    waiting = [(n, run, key) for n, (run, key) in enumerate(places) if n not in done]
+    if not waiting:
+        return [], None
+    own = F.broadcast(taken.join(F.broadcast(_numbers(spark, waiting)), ["run", "_batch"]))
+    same = (keyed["_batch"] == own["_batch"]) & keyed["source_file"].eqNullSafe(own["source_file"])
+    return [n for n, _, _ in waiting], keyed.join(own, same).select(*[keyed[c] for c in lines.columns], own["batch"])
+
+
+def _numbers(spark: SparkSession, waiting: list[tuple[int, str, str]]) -> DataFrame:
+    """The number, run and key of batches; from Arrow, as a list of tuples would start Python on every core to read it."""
+    columns = dict(zip(("batch", "run", "_batch"), zip(*waiting)))
+    return spark.createDataFrame(pa.table(columns)).withColumn("batch", F.col("batch").cast("int"))
 
 
 def taken_rows(new: DataFrame, path: str, runs: list[str], identity: str) -> DataFrame:
@@ -160,7 +193,7 @@ def merge_daily_batch(store: KeyedStore, batch: int, lines: DataFrame) -> None:
 def run_merge_late_files_daily(spark: SparkSession, lines: DataFrame, root: str, unit: str = "day") -> DataFrame:
     """Take export files in landed_at batches and keep a stored daily rollup current."""
     store = KeyedStore(spark, os.path.join(root, "daily"), ["meter_id", "date"], DAILY_TOTALS_SCHEMA)
-    batches, rows = waiting_batches(spark, lines, "landed_at", unit, root, "source_file", store.committed())
+    batches, rows = waiting_files(spark, lines, unit, root, store.committed())
     if batches:
         merge_daily_batches(store, batches, rows)
     return stored_daily(store)

@@ -343,3 +343,14 @@ def test_a_repeated_batch_leaves_the_others_of_its_run(spark):
     store.write(3, rows.filter("batch = 3").drop("batch"))
     assert [store.current(before=n).first().value for n in (1, 2, 3, 4)] == [0, 1, 2, 3]
     assert [r.value for r in store.current().collect()] == [3]
+
+
+def test_daily_merge_stores_no_copy_of_the_lines_and_takes_unnamed_files_once(spark):
+    # Made-up lines, some without the name of their file.
+    day = dt.datetime(2024, 5, 1)
+    rows = [("A", name, n, day, f"01/04/2024;07:0{n}:00;1;0;230;1;1;0;0") for n, name in enumerate(["a", "a", None])]
+    root, lines = _work(), spark.createDataFrame(rows, METER_LINES_SCHEMA).coalesce(1)
+    for _ in range(2):
+        assert _rows(merges.run_merge_late_files_daily(spark, lines, root).select("n_readings")) == [(3,)]
+    folders = {folder for folder, _, names in os.walk(root) if any(name.endswith(".parquet") for name in names)}
+    assert folders and all("line" not in spark.read.parquet(folder).columns for folder in folders)

@@ -153,3 +153,15 @@ def test_file_lines_lose_one_carriage_return_before_they_are_parsed(spark):
     assert got == [("a", 1, "one\r"), ("a", 2, "two"), ("a", 3, ""), ("a", 4, "last"), ("b", 1, "x"), ("b", 2, ""), ("d", 1, "y\rz")]
     plan = lines.filter(parsing.is_valid(F.col("line")))._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_replace(_line" not in plan
+
+
+def test_a_line_is_valid_only_with_a_real_date_and_a_time_of_day(spark):
+    # Made-up lines: every day and month number in common and leap years, and times at the bounds.
+    dates = [(d, m, y) for y in (0, 1900, 2000, 2023, 2024, 2100) for m in range(14) for d in range(33)]
+    times = [(h, m, s) for h in (0, 9, 19, 23, 24) for m in (0, 59, 60) for s in (0, 59, 60)]
+    texts = [(f"{d}/{m:02d}/{y:04d}", "7:00:00") for d, m, y in dates] + [("01/2/2024", f"{h}:{m:02d}:{s}") for h, m, s in times]
+    lines = lines_frame(spark, [f"{date};{time};1;0;230;1;0;0;0" for date, time in texts])
+    date, time = (F.split("line", ";")[n] for n in (0, 1))
+    expected = parsing.date_is_valid(date) & parsing.time_is_valid(time)
+    assert lines.filter(parsing.is_valid(F.col("line")) != expected).count() == 0
+    assert lines.filter(parsing.is_valid(F.col("line"))).count() == 2193 + 16
