@@ -47,13 +47,16 @@ def energy_wh(active_kw_sum: Column) -> Column:
     return active_kw_sum * F.lit(1000.0) / F.lit(60.0)
 
 
-def hourly_totals(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts and sums per (meter_id, date, hour) of the wall clock, and per value of the columns in ``by``."""
+def hourly_totals(readings: DataFrame, by: Sequence[str] = (), counted: str | None = None) -> DataFrame:
+    """Counts and sums per (meter_id, date, hour) of the wall clock, and per value of the columns in ``by``.
+
+    With ``counted``, only readings in which this column is not null are counted.
+    """
     ts = F.col("ts")
     return readings.groupBy(
         *by, "meter_id", ts.cast("date").alias("date"), F.hour(ts).cast("int").alias("hour")
     ).agg(
-        F.count(F.lit(1)).alias("n_readings"),
+        F.count(counted or F.lit(1)).alias("n_readings"),
         F.sum("active_kw").alias("active_kw_sum"),
         F.sum("reactive_kvar").alias("reactive_kvar_sum"),
         F.sum("voltage_v").alias("voltage_v_sum"),

@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,16 +158,24 @@ class KeyedStore:
             *self.keys, *[F.col(f"_v.{c}").alias(c) for c in cols if c not in self.keys]
         )
 
-    def history(self, batches: Sequence[int], touched: DataFrame) -> DataFrame:
-        """Row versions that held at some time during a run of batches, in the months of the ``touched`` dates.
+    def after_each(self, batches: Sequence[int], group: Sequence[str], **derived: Column) -> DataFrame:
+        """The rows of groups of keys as they were after each of a run of batches that wrote to the group, with that ``batch``.
 
-        ``since`` is the batch that wrote a version, ``until`` the one that replaced it, null if none did.
+        The columns ``group`` tell groups apart; ``derived`` adds columns to do so.  Removed rows are
+        kept and marked ``_deleted``, so that a group that a batch empties still shows.  All rows of a
+        group are dealt out together, once.
         """
-        cols = [f.name for f in self.schema.fields]
-        versions = self._in_months(self._versions(batches[-1] + 1, snapshot_before=batches[0]), touched)
-        replaced = F.lead("batch").over(Window.partitionBy(*self.keys).orderBy("batch"))
-        dated = versions.select(*cols, "_deleted", F.col("batch").alias("since"), replaced.alias("until"))
-        return dated.filter(~F.col("_deleted")).drop("_deleted")
+        versions = self._versions(batches[-1] + 1, snapshot_before=batches[0])
+        if min(self.committed()) < batches[0]:
+            versions = self._in_months(versions, versions.filter(F.col("batch") >= batches[0]))
+        known = reduce(Column.__and__, [F.col(k).isNotNull() for k in self.keys])
+        one_key = [*group, *[k for k in self.keys if k not in group]]
+        dealt = versions.filter(known).withColumns(derived).repartition(*group).sortWithinPartitions(*one_key, "batch")
+        replaced = F.lead("batch").over(Window.partitionBy(*one_key).orderBy("batch"))
+        writers = F.collect_set(F.when(F.col("batch") >= batches[0], F.col("batch"))).over(Window.partitionBy(*group))
+        dated = dealt.withColumn("_until", replaced).withColumn("_writers", writers)
+        held = F.filter("_writers", lambda n: (n >= F.col("batch")) & (F.col("_until").isNull() | (n < F.col("_until"))))
+        return dated.select(*self.schema.names, *derived, "_deleted", F.explode(held).alias("batch"))
 
     def write(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Write one batch's rows (and deleted keys), then record the batch as committed."""
@@ -191,9 +199,3 @@ class KeyedStore:
         through, _ = self._snapshot(None) or (-1, None)
         if sum(run[1] > through for run in self._committed_runs()) >= self.compact_after:
             self.compact()
-
-
-def rows_after(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows of groups (``keys``) as they were after each ``batch`` that touched the group."""
-    held = (F.col("batch") >= F.col("since")) & (F.col("until").isNull() | (F.col("batch") < F.col("until")))
-    return history.join(touched.select("batch", *keys), list(keys)).filter(held).drop("since", "until")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from meterlytics.operators import cleaning, rollups
 from meterlytics.operators import feed as feed_ops
 from meterlytics.plans import sql_common
-from meterlytics.plans.incremental import KeyedStore, folder_names, path_exists, rows_after
+from meterlytics.plans.incremental import KeyedStore, folder_names, path_exists
 from meterlytics.schema import MEASURES
 from meterlytics.session import fresh_work_dir
 from meterlytics.sources import tables
@@ -241,13 +241,12 @@ def merge_feed_hourly_batches(readings: KeyedStore, hourly: KeyedStore, batches:
     waiting = [n for n in batches if n not in readings.committed()]
     if waiting:
         upsert_feed_batches(readings, waiting, messages.filter(F.col("batch") >= waiting[0]))
-    hour, keys = F.hour("ts").cast("int").alias("hour"), ["meter_id", "date", "hour"]
-    touched = messages.select("batch", "meter_id", F.col("ts").cast("date").alias("date"), hour).distinct()
-    in_hours = rows_after(readings.history(batches, touched).select("*", hour), touched, keys)
-    totals = rollups.hourly_totals(feed_ops.complete(in_hours), by=["batch"])
+    after = readings.after_each(batches, ["meter_id", "date", "hour"], hour=F.hour("ts").cast("int"))
+    counted = ~F.col("_deleted") & feed_ops.is_complete()
+    in_hours = after.select("batch", "meter_id", "ts", *[F.when(counted, F.col(m)).alias(m) for m in MEASURES])
+    totals = rollups.hourly_totals(in_hours, by=["batch"], counted=MEASURES[0])
     # An hour that is left without a reading is removed.
-    rows = touched.join(totals, ["batch", *keys], "left").withColumn("_deleted", F.col("n_readings").isNull())
-    hourly.write_all(batches, rows)
+    hourly.write_all(batches, totals.withColumn("_deleted", F.col("n_readings") == 0))
 
 
 def run_merge_feed_hourly(spark: SparkSession, feed: DataFrame, root: str, unit: str = "day") -> DataFrame:

@@ -354,3 +354,13 @@ def test_daily_merge_stores_no_copy_of_the_lines_and_takes_unnamed_files_once(sp
         assert _rows(merges.run_merge_late_files_daily(spark, lines, root).select("n_readings")) == [(3,)]
     folders = {folder for folder, _, names in os.walk(root) if any(name.endswith(".parquet") for name in names)}
     assert folders and all("line" not in spark.read.parquet(folder).columns for folder in folders)
+
+
+def test_hourly_merge_reads_stored_rows_after_each_batch_in_one_deal(spark):
+    root = _work()
+    merges.run_merge_feed_hourly(spark, _revised_feed(spark, 6), root)
+    readings = KeyedStore(spark, os.path.join(root, "readings"), ["meter_id", "ts"], merges.FEED_STORE_SCHEMA)
+    after = readings.after_each(range(6), ["meter_id", "date"])
+    # Each batch writes to the first day, which has two readings, and to its own, which has one.
+    assert sorted(_rows(after.groupBy("batch").count())) == [(0, 2), *[(n, 3) for n in range(1, 6)]]
+    assert after._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
